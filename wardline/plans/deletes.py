@@ -197,3 +197,70 @@ def cascade_delete_persons(
     if blocked["person"].isEmpty() and blocked["patient"].isEmpty():
         d.write(job_folder(spark, "cascade_delete_persons", t, out_dir))
     return report
+
+
+_HOSPITAL_CASCADE_SQL = """
+WITH h AS (SELECT rtrim(hospital_name) AS hn FROM hospital WHERE rtrim(hospital_name) = 'Marrowgate General Hospital'),
+d AS (SELECT DISTINCT rtrim(department_name) AS dn, rtrim(hospital_name) AS hn FROM department
+      WHERE rtrim(hospital_name) IN (SELECT hn FROM h)),
+ph AS (SELECT physician_id FROM physician WHERE (rtrim(department_name), rtrim(hospital_name)) IN (SELECT (dn, hn) FROM d)),
+nu AS (SELECT nurse_id FROM nurse WHERE (rtrim(department_name), rtrim(hospital_name)) IN (SELECT (dn, hn) FROM d))
+"""
+
+CASCADE_DELETE_HOSPITAL_SQL = _HOSPITAL_CASCADE_SQL + """,
+c AS (
+  SELECT 1 AS o, 'hospital' AS table_name, count(*) FILTER (WHERE rtrim(hospital_name) IN (SELECT hn FROM h)) AS del,
+         count(*) AS total FROM hospital
+  UNION ALL SELECT 2, 'department', count(*) FILTER (WHERE rtrim(hospital_name) IN (SELECT hn FROM h)), count(*) FROM department
+  UNION ALL SELECT 3, 'physician', count(*) FILTER (WHERE (rtrim(department_name), rtrim(hospital_name)) IN (SELECT (dn, hn) FROM d)),
+         count(*) FROM physician
+  UNION ALL SELECT 4, 'nurse', count(*) FILTER (WHERE (rtrim(department_name), rtrim(hospital_name)) IN (SELECT (dn, hn) FROM d)),
+         count(*) FROM nurse
+  UNION ALL SELECT 5, 'nurse_assignment',
+         count(*) FILTER (WHERE (rtrim(department_name), rtrim(hospital_name)) IN (SELECT (dn, hn) FROM d)), count(*)
+         FROM nurse_assignment
+  UNION ALL SELECT 6, 'diagnosis', count(*) FILTER (WHERE physician_id IN (SELECT physician_id FROM ph)), count(*) FROM diagnosis
+  UNION ALL SELECT 7, 'admission', count(*) FILTER (WHERE rtrim(hospital_name) IN (SELECT hn FROM h)), count(*) FROM admission)
+SELECT table_name, del AS deleted_rows, total - del AS remaining_rows FROM c ORDER BY o
+"""
+
+DELETE_BLOCKERS_HOSPITAL_SQL = _HOSPITAL_CASCADE_SQL + """
+SELECT 'prescription' AS blocker_table, 'physician' AS deleted_table, physician_id AS deleted_id, count(*) AS blocker_rows
+FROM prescription WHERE physician_id IN (SELECT physician_id FROM ph) GROUP BY 3
+UNION ALL
+SELECT 'nurse_assignment', 'nurse', nurse_id, count(*) FROM nurse_assignment
+WHERE nurse_id IN (SELECT nurse_id FROM nu)
+  AND (rtrim(department_name), rtrim(hospital_name)) NOT IN (SELECT (dn, hn) FROM d) GROUP BY 3
+UNION ALL
+SELECT 'patient', 'nurse', nurse_id, count(*) FROM patient WHERE nurse_id IN (SELECT nurse_id FROM nu) GROUP BY 3
+"""
+
+CASCADE_DELETE_DRUG_CATEGORY_SQL = """
+WITH g AS (SELECT DISTINCT rtrim(drug_code) AS code FROM drug WHERE rtrim(category) = 'Sample pack')
+SELECT 'drug' AS table_name, count(*) FILTER (WHERE rtrim(drug_code) IN (SELECT code FROM g)) AS deleted_rows,
+       count(*) FILTER (WHERE rtrim(drug_code) NOT IN (SELECT code FROM g)) AS remaining_rows FROM drug
+UNION ALL
+SELECT 'prescription', count(*) FILTER (WHERE rtrim(drug_code) IN (SELECT code FROM g)),
+       count(*) FILTER (WHERE rtrim(drug_code) NOT IN (SELECT code FROM g)) FROM prescription
+"""
+
+CASCADE_DELETE_PERSONS_SQL = """
+WITH ids AS (SELECT DISTINCT person_id FROM person WHERE rtrim(city) = 'Cobourg'),
+pa AS (SELECT DISTINCT patient_id FROM patient WHERE patient_id IN (SELECT person_id FROM ids))
+SELECT 'person' AS table_name, count(*) FILTER (WHERE person_id IN (SELECT person_id FROM ids)) AS deleted_rows,
+       count(*) FILTER (WHERE person_id NOT IN (SELECT person_id FROM ids)) AS remaining_rows,
+       (SELECT count(*) FROM physician WHERE physician_id IN (SELECT person_id FROM ids))
+       + (SELECT count(*) FROM nurse WHERE nurse_id IN (SELECT person_id FROM ids))
+       + (SELECT count(*) FROM admission WHERE patient_id IN (SELECT person_id FROM ids)) AS blocked_by
+FROM person
+UNION ALL
+SELECT 'patient', count(*) FILTER (WHERE patient_id IN (SELECT person_id FROM ids)),
+       count(*) FILTER (WHERE patient_id NOT IN (SELECT person_id FROM ids)),
+       (SELECT count(*) FROM diagnosis WHERE patient_id IN (SELECT patient_id FROM pa))
+       + (SELECT count(*) FROM prescription WHERE patient_id IN (SELECT patient_id FROM pa))
+FROM patient
+UNION ALL
+SELECT 'medical_test', count(*) FILTER (WHERE patient_id IN (SELECT patient_id FROM pa)),
+       count(*) FILTER (WHERE patient_id NOT IN (SELECT patient_id FROM pa)), 0
+FROM medical_test
+"""

@@ -167,3 +167,49 @@ def validated_load_medical_tests(spark: SparkSession, data, out_dir: str | None
     )
     return _load_batch(spark, t, "medical_test", checked, columns, folder)
 
+
+
+VALIDATED_LOAD_ADMISSIONS_SQL = """
+WITH b AS (SELECT patient_id, admission_date, rtrim(priority) AS priority, rtrim(hospital_name) AS hospital_name,
+                  recorded_at FROM admission),
+k AS (SELECT patient_id, admission_date, count(*) AS n FROM b GROUP BY ALL),
+r AS (SELECT b.*, list_filter([
+        CASE WHEN k.n > 1 THEN 'duplicate_key' END,
+        CASE WHEN b.priority IS NOT NULL AND b.priority NOT IN ('immediate', 'urgent', 'standard', 'non-urgent')
+             THEN 'bad_priority' END,
+        CASE WHEN b.patient_id NOT IN (SELECT person_id FROM person) THEN 'unknown_patient' END,
+        CASE WHEN b.hospital_name IS NOT NULL AND b.hospital_name NOT IN (SELECT rtrim(hospital_name) FROM hospital)
+             THEN 'unknown_hospital' END], lambda x: x IS NOT NULL) AS reasons
+      FROM b JOIN k USING (patient_id, admission_date))
+SELECT patient_id, admission_date, priority, hospital_name, recorded_at, len(reasons) = 0 AS accepted, reasons FROM r
+"""
+
+VALIDATED_LOAD_PRESCRIPTIONS_SQL = """
+WITH b AS (SELECT physician_id, patient_id, rtrim(drug_code) AS drug_code, prescription_date, rtrim(drug_label) AS drug_label,
+                  rtrim(dosage) AS dosage, recorded_at FROM prescription),
+k AS (SELECT physician_id, patient_id, drug_code, count(*) AS n FROM b GROUP BY ALL),
+r AS (SELECT b.*, list_filter([
+        CASE WHEN b.prescription_date IS NULL THEN 'null_date' END,
+        CASE WHEN k.n > 1 THEN 'duplicate_key' END,
+        CASE WHEN b.patient_id NOT IN (SELECT patient_id FROM patient) THEN 'unknown_patient' END,
+        CASE WHEN b.physician_id NOT IN (SELECT physician_id FROM physician) THEN 'unknown_physician' END,
+        CASE WHEN b.drug_code NOT IN (SELECT rtrim(drug_code) FROM drug) THEN 'unknown_drug' END],
+        lambda x: x IS NOT NULL) AS reasons
+      FROM b JOIN k USING (physician_id, patient_id, drug_code))
+SELECT physician_id, patient_id, drug_code, prescription_date, drug_label, dosage, recorded_at,
+       len(reasons) = 0 AS accepted, reasons FROM r
+"""
+
+VALIDATED_LOAD_MEDICAL_TESTS_SQL = """
+WITH b AS (SELECT patient_id, test_id, rtrim(test_name) AS test_name, fee, test_date, rtrim(results) AS results
+           FROM medical_test),
+k AS (SELECT patient_id, test_id, count(*) AS n FROM b GROUP BY ALL),
+r AS (SELECT b.*, list_filter([
+        CASE WHEN b.test_date IS NULL THEN 'null_date' END,
+        CASE WHEN k.n > 1 THEN 'duplicate_key' END,
+        CASE WHEN b.patient_id NOT IN (SELECT patient_id FROM patient) THEN 'unknown_patient' END,
+        CASE WHEN coalesce(length(b.test_name) > 60, false) OR coalesce(length(b.results) > 500, false)
+             THEN 'too_long' END], lambda x: x IS NOT NULL) AS reasons
+      FROM b JOIN k USING (patient_id, test_id))
+SELECT patient_id, test_id, test_name, fee, test_date, results, len(reasons) = 0 AS accepted, reasons FROM r
+"""

@@ -213,3 +213,122 @@ def integrity_audit(spark: SparkSession, data, out_dir: str | None = None) -> Da
         ]
     )
     return replace_table(report, f"{folder}/report")
+
+
+def _sql_union(parts: list[str]) -> str:
+    return "\nUNION ALL\n".join(parts)
+
+
+def _trim_sql(table: str, column: str) -> str:
+    spec = TABLES[table].column(column)
+    return f"rtrim({column})" if spec.dtype == "string" else column
+
+
+CHECK_NOT_NULL_SQL = _sql_union(
+    [
+        f"SELECT '{t}' AS table_name, '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS null_rows FROM {t}"
+        for t in TABLE_ORDER
+        for c in required_columns(t)
+        if "." not in c
+    ]
+    + [
+        "SELECT 'person', 'phones.phone_number', count(*) FILTER (WHERE e.phone_number IS NULL) "
+        "FROM (SELECT unnest(phones) AS e FROM person)"
+    ]
+)
+
+CHECK_PRIMARY_KEY_SQL = _sql_union(
+    [
+        f"SELECT '{t}' AS table_name, count(*) FILTER (WHERE n > 1) AS duplicated_keys, "
+        f"coalesce(sum(n) FILTER (WHERE n > 1), 0) AS rows_in_duplicates FROM ("
+        f"SELECT {', '.join(_trim_sql(t, k) for k in TABLES[t].key)}, count(*) AS n FROM {t} "
+        f"WHERE {' AND '.join(f'{k} IS NOT NULL' for k in TABLES[t].key)} GROUP BY ALL)"
+        for t in TABLE_ORDER
+    ]
+    + [
+        "SELECT 'person.phones', count(*) FILTER (WHERE n > 1), coalesce(sum(n) FILTER (WHERE n > 1), 0) FROM ("
+        "SELECT person_id, rtrim(e.phone_number) AS p, count(*) AS n FROM (SELECT person_id, unnest(phones) AS e "
+        "FROM person) WHERE e.phone_number IS NOT NULL GROUP BY ALL)"
+    ]
+)
+
+CHECK_DOMAIN_SQL = _sql_union(
+    [
+        f"SELECT '{t}' AS table_name, '{c}' AS column_name, rtrim({c}) AS value, count(*) AS violations "
+        f"FROM {t} WHERE {c} IS NOT NULL AND rtrim({c}) NOT IN ({', '.join(repr(v) for v in allowed)}) GROUP BY 3"
+        for (t, c), allowed in DOMAINS.items()
+        if t != "person"
+    ]
+    + [
+        "SELECT 'person', 'phone_type', rtrim(e.phone_type), count(*) FROM (SELECT unnest(phones) AS e FROM person) "
+        "WHERE e.phone_type IS NOT NULL AND rtrim(e.phone_type) NOT IN ('home', 'work', 'mobile') GROUP BY 3"
+    ]
+)
+
+
+def _fk_sql(fk) -> str:
+    child = [_trim_sql(fk.child, c) for c in fk.child_columns]
+    parent = [_trim_sql(fk.parent, c) for c in fk.parent_columns]
+    match = " AND ".join(f"{p.replace(q, 'p.' + q)} = {c.replace(k, 'c.' + k)}"
+                         for p, c, q, k in zip(parent, child, fk.parent_columns, fk.child_columns))
+    present = " AND ".join(f"c.{k} IS NOT NULL" for k in fk.child_columns)
+    return (
+        f"SELECT '{fk.child}' AS child_table, '{','.join(fk.child_columns)}' AS child_columns, "
+        f"'{fk.parent}' AS parent_table, count(*) AS orphan_rows FROM {fk.child} c "
+        f"WHERE {present} AND NOT EXISTS (SELECT 1 FROM {fk.parent} p WHERE {match})"
+    )
+
+
+CHECK_FOREIGN_KEY_SQL = _sql_union([_fk_sql(fk) for fk in FOREIGN_KEYS])
+
+
+def _length_sql(table: str) -> list[str]:
+    spec = TABLES[table]
+    out = [
+        f"SELECT '{table}' AS table_name, '{c.name}' AS column_name, "
+        f"count(*) FILTER (WHERE length(rtrim({c.name})) > {c.length}) AS violations FROM {table}"
+        for c in spec.columns
+        if c.length
+    ]
+    out += [
+        f"SELECT '{table}', '{name}', count(*) FILTER (WHERE length(rtrim(e.{name})) > {n}) "
+        f"FROM (SELECT unnest(phones) AS e FROM {table})"
+        for name, n in spec.entry_lengths.items()
+    ]
+    return out
+
+
+CHECK_TYPES_SQL = (
+    "SELECT * FROM ("
+    + _sql_union(
+        [s for t in TABLE_ORDER for s in _length_sql(t)]
+        + [
+            "SELECT 'person', 'date_of_birth', count(*) FILTER (WHERE date_of_birth IS NOT NULL AND NOT coalesce("
+            "regexp_full_match(rtrim(date_of_birth), '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}') "
+            "AND try_strptime(rtrim(date_of_birth), '%m/%d/%Y') IS NOT NULL, false)) FROM person"
+        ]
+    )
+    + ") WHERE violations > 0"
+)
+
+CHECK_PARTICIPATION_SQL = """
+SELECT 'person_has_phone' AS rule, 'person' AS parent_table,
+       count(*) FILTER (WHERE phones IS NULL OR len(phones) = 0) AS missing FROM person
+UNION ALL
+SELECT 'hospital_has_department', 'hospital', count(*) FROM hospital h
+WHERE NOT EXISTS (SELECT 1 FROM department d WHERE rtrim(d.hospital_name) = rtrim(h.hospital_name))
+UNION ALL
+SELECT 'department_has_physician', 'department', count(*) FROM department d
+WHERE NOT EXISTS (SELECT 1 FROM physician p WHERE rtrim(p.department_name) = rtrim(d.department_name)
+                  AND rtrim(p.hospital_name) = rtrim(d.hospital_name))
+UNION ALL
+SELECT 'department_has_nurse', 'department', count(*) FROM department d
+WHERE NOT EXISTS (SELECT 1 FROM nurse_assignment a WHERE rtrim(a.department_name) = rtrim(d.department_name)
+                  AND rtrim(a.hospital_name) = rtrim(d.hospital_name))
+UNION ALL
+SELECT 'physician_has_patient', 'physician', count(*) FROM physician p
+WHERE NOT EXISTS (SELECT 1 FROM diagnosis d WHERE d.physician_id = p.physician_id)
+UNION ALL
+SELECT 'nurse_has_patient', 'nurse', count(*) FROM nurse n
+WHERE NOT EXISTS (SELECT 1 FROM patient p WHERE p.nurse_id = n.nurse_id)
+"""
