@@ -181,3 +181,41 @@ LEFT JOIN a ON a.hn = rtrim(h.hospital_name)
 LEFT JOIN p ON p.hn = rtrim(h.hospital_name)
 LEFT JOIN n ON n.hn = rtrim(h.hospital_name)
 """
+
+
+def department_budget_coverage(spark: SparkSession, data) -> DataFrame:
+    """Per hospital: its budget next to the sum of its departments' budgets.
+
+    ``departments`` counts department rows of the hospital,
+    ``unbudgeted_departments`` those without a budget; ``department_budget``
+    adds the known budgets (0.00 when none); ``over_budget`` is true when
+    the departments together are allotted more than the hospital has.
+    """
+    t = Tables.of(spark, data)
+    per_hospital = t["department"].groupBy("hospital_name").agg(
+        F.count(F.lit(1)).alias("departments"),
+        F.count(F.when(F.col("annual_budget").isNull(), 1)).alias("unbudgeted_departments"),
+        F.sum("annual_budget").alias("department_budget"),
+    )
+    hospitals = t.raw("hospital").select(F.rtrim("hospital_name").alias("hospital_name"), "annual_budget")
+    out = hospitals.join(per_hospital, "hospital_name", "left")
+    spent = F.coalesce(F.col("department_budget"), F.lit(0)).cast("decimal(25,2)")
+    return out.select(
+        "hospital_name",
+        "annual_budget",
+        _zero("departments"),
+        _zero("unbudgeted_departments"),
+        spent.alias("department_budget"),
+        (spent > F.col("annual_budget")).alias("over_budget"),
+    )
+
+
+DEPARTMENT_BUDGET_COVERAGE_SQL = """
+WITH d AS (SELECT rtrim(hospital_name) AS hn, count(*) AS departments,
+                  count(*) FILTER (WHERE annual_budget IS NULL) AS unbudgeted, sum(annual_budget) AS spent
+           FROM department GROUP BY 1)
+SELECT rtrim(h.hospital_name) AS hospital_name, h.annual_budget, coalesce(d.departments, 0) AS departments,
+       coalesce(d.unbudgeted, 0) AS unbudgeted_departments, coalesce(d.spent, 0) AS department_budget,
+       coalesce(d.spent, 0) > h.annual_budget AS over_budget
+FROM hospital h LEFT JOIN d ON d.hn = rtrim(h.hospital_name)
+"""
