@@ -1,9 +1,14 @@
 """Approximate reports: sketches that replace exact distinct counts and sorts at scale.
 
-``approx_count_distinct`` is a HyperLogLog++ sketch merged across tasks, so
-a distinct count per group costs one small sketch per group and task instead
-of a shuffle of every (group, patient) pair.  ``percentile_approx`` keeps a
-bounded quantile summary per group instead of sorting each group.
+Distinct counts use Spark's DataSketches HLL aggregate: each task builds one
+sketch per group and only sketches are shuffled, instead of every
+(group, patient) pair.  A sketch keeps small sets as an exact list of 26-bit
+coupons and switches to HLL registers only when the set grows, so small
+groups are exact and large ones carry a relative error of about
+1.04 / sqrt(2 ** HLL_LG_K).  Sketches are mergeable, so daily sketches could
+be stored and rolled up to months without rereading the admissions.
+``percentile_approx`` keeps a bounded quantile summary per group instead of
+sorting each group.
 """
 
 from __future__ import annotations
@@ -15,13 +20,17 @@ from wardline.functions.expressions import month_start
 from wardline.operators.relational import row_count
 from wardline.sources.tables import Tables
 
-# Relative standard deviation of the distinct-count sketches; the reports
-# promise every estimate within 5% of the exact count, five deviations away.
-DISTINCT_RSD = 0.01
+# Sketch size: 2 ** 14 registers, about 0.8% relative error once a group is
+# large, so the promised 5% bound is six standard errors away.
+HLL_LG_K = 14
 # Accuracy of the quantile summaries: rank error at most n / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 10_000
 
 
+def _distinct_estimate(column: str):
+    return F.hll_sketch_estimate(F.hll_sketch_agg(column, HLL_LG_K)).cast("double")
+
+
 def approx_distinct_patients_by_hospital_month(spark: SparkSession, data) -> DataFrame:
     """Estimated distinct admitted patients per hospital and calendar month."""
     t = Tables.of(spark, data)
@@ -29,7 +38,7 @@ def approx_distinct_patients_by_hospital_month(spark: SparkSession, data) -> Dat
         t["admission"]
         .filter(F.col("hospital_name").isNotNull())
         .groupBy("hospital_name", month_start("admission_date").alias("month"))
-        .agg(F.approx_count_distinct("patient_id", DISTINCT_RSD).cast("double").alias("est_patients"))
+        .agg(_distinct_estimate("patient_id").alias("est_patients"))
     )
 
 
@@ -47,7 +56,7 @@ def approx_distinct_patients_by_disease(spark: SparkSession, data) -> DataFrame:
         t["diagnosis"]
         .filter(F.col("disease").isNotNull())
         .groupBy("disease")
-        .agg(F.approx_count_distinct("patient_id", DISTINCT_RSD).cast("double").alias("est_patients"))
+        .agg(_distinct_estimate("patient_id").alias("est_patients"))
     )
 
 
