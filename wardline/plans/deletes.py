@@ -30,15 +30,22 @@ def _trimmed(df: DataFrame, columns: list[str]) -> DataFrame:
 
 
 class Deletion:
-    """Rows deleted from, and kept in, each affected table."""
+    """Rows deleted from, and kept in, each affected table.
+
+    Each table is flagged once (a filter, or a left join to the distinct
+    deleted keys); the deleted rows, the kept rows and the counts all come
+    from that flagged table, so the report needs one pass per table.
+    """
 
     def __init__(self):
-        self.deleted: dict[str, DataFrame] = {}
-        self.kept: dict[str, DataFrame] = {}
+        self.flagged: dict[str, DataFrame] = {}
 
     def by_keys(self, name: str, table: DataFrame, keys: DataFrame, on: list[str]) -> None:
-        """Delete the rows of ``table`` whose ``on`` columns (text without trailing blanks) match ``keys``."""
-        renamed = keys.select(*[F.col(c).alias(f"_k{i}") for i, c in enumerate(on)])
+        """Delete the rows of ``table`` whose ``on`` columns (text without trailing blanks) match ``keys``.
+
+        ``keys`` must hold each key once, so the left join never multiplies a row.
+        """
+        renamed = keys.select(*[F.col(c).alias(f"_k{i}") for i, c in enumerate(on)], F.lit(True).alias("_gone"))
         cond = None
         for i, c in enumerate(on):
             left = table[c]
@@ -46,33 +53,36 @@ class Deletion:
                 left = F.rtrim(left)
             e = left == F.col(f"_k{i}")
             cond = e if cond is None else cond & e
-        self.deleted[name] = table.join(renamed, cond, "left_semi")
-        self.kept[name] = table.join(renamed, cond, "left_anti")
+        joined = table.join(renamed, cond, "left")
+        self.flagged[name] = joined.select(*table.columns, F.coalesce(F.col("_gone"), F.lit(False)).alias("_gone"))
 
     def by_filter(self, name: str, table: DataFrame, condition: Column) -> None:
-        condition = F.coalesce(condition, F.lit(False))
-        self.deleted[name] = table.filter(condition)
-        self.kept[name] = table.filter(~condition)
+        self.flagged[name] = table.withColumn("_gone", F.coalesce(condition, F.lit(False)))
+
+    def deleted(self, name: str) -> DataFrame:
+        return self.flagged[name].filter(F.col("_gone")).drop("_gone")
+
+    def kept(self, name: str) -> DataFrame:
+        return self.flagged[name].filter(~F.col("_gone")).drop("_gone")
 
     def report(self, order: list[str]) -> DataFrame:
         """(table_name, deleted_rows, remaining_rows) in ``order``."""
-        parts = []
-        for name in order:
-            d = self.deleted[name].select(F.count(F.lit(1))).scalar()
-            k = self.kept[name].select(F.count(F.lit(1))).scalar()
-            parts.append(
-                self.deleted[name].sparkSession.range(1).select(
-                    F.lit(name).alias("table_name"), d.alias("deleted_rows"), k.alias("remaining_rows")
-                )
+        parts = [
+            self.flagged[name].agg(
+                F.lit(name).alias("table_name"),
+                F.count(F.when(F.col("_gone"), 1)).alias("deleted_rows"),
+                F.count(F.when(~F.col("_gone"), 1)).alias("remaining_rows"),
             )
+            for name in order
+        ]
         out = parts[0]
         for p in parts[1:]:
             out = out.unionByName(p)
         return out
 
     def write(self, folder: str) -> None:
-        for name, df in self.kept.items():
-            replace_table(df, f"{folder}/{name}")
+        for name in self.flagged:
+            replace_table(self.kept(name), f"{folder}/{name}")
 
 
 HOSPITAL_TABLES = ["hospital", "department", "physician", "nurse", "nurse_assignment", "diagnosis", "admission"]
@@ -82,12 +92,12 @@ def hospital_deletion(t: Tables, hospital: str) -> Deletion:
     """The cascade of deleting one hospital: departments, their staff, those physicians' diagnoses, admissions."""
     d = Deletion()
     d.by_filter("hospital", t.raw("hospital"), F.rtrim("hospital_name") == hospital)
-    gone_hospital = _trimmed(d.deleted["hospital"], ["hospital_name"])
+    gone_hospital = _trimmed(d.deleted("hospital"), ["hospital_name"])
     d.by_keys("department", t.raw("department"), gone_hospital, ["hospital_name"])
-    gone_departments = _trimmed(d.deleted["department"], PAIR)
+    gone_departments = _trimmed(d.deleted("department"), PAIR)
     for staff in ("physician", "nurse", "nurse_assignment"):
         d.by_keys(staff, t.raw(staff), gone_departments, PAIR)
-    gone_physicians = _ids(d.deleted["physician"], "physician_id", "physician_id")
+    gone_physicians = _ids(d.deleted("physician"), "physician_id", "physician_id")
     d.by_keys("diagnosis", t.raw("diagnosis"), gone_physicians, ["physician_id"])
     known = t.raw("hospital", text_equals("hospital_name", hospital))
     d.by_filter("admission", t.raw("admission"), text_equals("hospital_name", hospital) & known.exists())
@@ -95,8 +105,8 @@ def hospital_deletion(t: Tables, hospital: str) -> Deletion:
 
 
 def _blockers(t: Tables, d: Deletion) -> DataFrame:
-    gone_physicians = _ids(d.deleted["physician"], "physician_id", "deleted_id")
-    gone_nurses = _ids(d.deleted["nurse"], "nurse_id", "deleted_id")
+    gone_physicians = _ids(d.deleted("physician"), "physician_id", "deleted_id")
+    gone_nurses = _ids(d.deleted("nurse"), "nurse_id", "deleted_id")
 
     def count(rows: DataFrame, column: str, ids: DataFrame, blocker: str, deleted: str) -> DataFrame:
         return (
@@ -114,7 +124,7 @@ def _blockers(t: Tables, d: Deletion) -> DataFrame:
 
     return (
         count(t.raw("prescription"), "physician_id", gone_physicians, "prescription", "physician")
-        .unionByName(count(d.kept["nurse_assignment"], "nurse_id", gone_nurses, "nurse_assignment", "nurse"))
+        .unionByName(count(d.kept("nurse_assignment"), "nurse_id", gone_nurses, "nurse_assignment", "nurse"))
         .unionByName(count(t.raw("patient"), "nurse_id", gone_nurses, "patient", "nurse"))
     )
 
@@ -146,7 +156,7 @@ def cascade_delete_drug_category(
     t = Tables.of(spark, data)
     d = Deletion()
     d.by_filter("drug", t.raw("drug"), F.rtrim("category") == category)
-    codes = _trimmed(d.deleted["drug"], ["drug_code"])
+    codes = _trimmed(d.deleted("drug"), ["drug_code"])
     d.by_keys("prescription", t.raw("prescription"), codes, ["drug_code"])
     d.write(job_folder(spark, "cascade_delete_drug_category", t, out_dir))
     return d.report(["drug", "prescription"])
@@ -173,7 +183,7 @@ def cascade_delete_persons(
     d = Deletion()
     d.by_keys("person", t.raw("person"), ids, ["person_id"])
     d.by_keys("patient", t.raw("patient"), ids.withColumnRenamed("person_id", "patient_id"), ["patient_id"])
-    gone_patients = _ids(d.deleted["patient"], "patient_id", "patient_id")
+    gone_patients = _ids(d.deleted("patient"), "patient_id", "patient_id")
     d.by_keys("medical_test", t.raw("medical_test"), gone_patients, ["patient_id"])
 
     def refs(table: str, column: str, keys: DataFrame) -> DataFrame:

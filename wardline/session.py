@@ -7,6 +7,9 @@ import hashlib
 from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+# Layout version of job outputs and streaming checkpoints; bumped when a job's
+# stored state changes shape, so a new version never resumes an old checkpoint.
+OUTPUT_VERSION = "v1"
 
 
 def local_session(cores: int = 8, checkpoint_dir: str | None = None) -> SparkSession:
@@ -54,4 +57,4 @@ def output_dir(spark: SparkSession, job: str, source: str) -> str:
     resumes its own outputs and never mixes inputs.
     """
     tag = hashlib.sha1(source.rstrip("/").encode("utf-8")).hexdigest()[:12]
-    return f"{shared_root(spark)}/wardline/{job}/{tag}"
+    return f"{shared_root(spark)}/wardline/{OUTPUT_VERSION}/{job}/{tag}"
