@@ -1,7 +1,7 @@
 """Current-state tables kept by keyed merges.
 
-``upsert_admissions`` applies the admission feed, one batch per delivery
-year, to a current table with one row per (patient, admission date): the
+``upsert_admissions`` applies the admission feed, in batches of delivery
+years, to a current table with one row per (patient, admission date): the
 most recently recorded version wins.  ``current_diagnoses`` reduces
 diagnosis records to the latest diagnosis per (patient, physician).  Both
 store their table partitioned so a batch rewrites only what it touches, and
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.functions.expressions import month_start
-from wardline.operators.merge import asc_nulls_last, desc_time_nulls_last, merge_batch
+from wardline.operators.merge import asc_nulls_last, desc_time_nulls_last, merge_batch, merge_batches
 from wardline.sources.store import job_folder
 from wardline.sources.tables import Tables
 
@@ -39,12 +39,14 @@ def admission_ranking():
     ]
 
 
-def upsert_admissions(spark: SparkSession, data, out_dir: str | None = None) -> DataFrame:
+def upsert_admissions(
+    spark: SparkSession, data, out_dir: str | None = None, batch_years: int = 3
+) -> DataFrame:
     """Merge the admission feed into the current admissions table, latest recorded version winning.
 
-    The feed is applied in batches by the year it was delivered; the
-    current table is partitioned by admission month, so a batch rewrites
-    only the months it touches.
+    The feed is applied in batches of ``batch_years`` delivery years, oldest
+    first; the current table is partitioned by admission month, so a batch
+    rewrites only the months it touches.  Any split gives the same table.
     """
     t = Tables.of(spark, data)
     folder = job_folder(spark, "upsert_admissions", t, out_dir)
@@ -52,22 +54,25 @@ def upsert_admissions(spark: SparkSession, data, out_dir: str | None = None) ->
     years = sorted(
         r[0] for r in t.raw("admission").select(F.year("recorded_at")).distinct().collect() if r[0] is not None
     )
-    for year in years:
-        start, end = f"{year}-01-01 00:00:00", f"{year + 1}-01-01 00:00:00"
-        batch = feed.filter(
+    step = max(1, int(batch_years))
+    firsts = sorted({y - (y - years[0]) % step for y in years}) if years else []
+
+    def batch(year: int) -> DataFrame:
+        start, end = f"{year}-01-01 00:00:00", f"{year + step}-01-01 00:00:00"
+        return feed.filter(
             (F.col("recorded_at") >= F.to_timestamp(F.lit(start)))
             & (F.col("recorded_at") < F.to_timestamp(F.lit(end)))
         ).withColumn("month", month_start("admission_date"))
-        merge_batch(
-            spark,
-            f"{folder}/current",
-            batch,
-            ["patient_id", "admission_date"],
-            admission_ranking(),
-            "month",
-            _batch_tag(t.source, year),
-            f"{folder}/commits",
-        )
+
+    merge_batches(
+        spark,
+        f"{folder}/current",
+        ((_batch_tag(t.source, f"{year}+{step}"), batch(year)) for year in firsts),
+        ["patient_id", "admission_date"],
+        admission_ranking(),
+        "month",
+        f"{folder}/commits",
+    )
     return spark.read.parquet(f"{folder}/current").select(*ADMISSION_COLUMNS)
 
 
