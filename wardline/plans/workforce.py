@@ -134,7 +134,7 @@ ORDER BY last_name NULLS LAST
 
 def _prognosis_under_caseload(t: Tables, prognosis: str, keep_load) -> DataFrame:
     nurses = nurse_caseloads(t).filter(keep_load(F.col("caseload"))).select("nurse_id")
-    diagnosed = t["diagnosis"].filter(F.col("prognosis") == prognosis).select("patient_id")
+    diagnosed = t["diagnosis"].filter(F.col("prognosis") == prognosis).select("patient_id").distinct()
     return (
         t.raw("patient")
         .select("patient_id", "nurse_id")
