@@ -181,3 +181,13 @@ def test_report_suite_counts_what_each_report_returns(spark, scratch):
     assert list(got) == list(suite.REPORTS)
     for name, report in suite.REPORTS.items():
         assert got[name] == report(spark, path).count()
+
+
+def test_single_name_gate_removes_every_row_when_the_test_was_taken(spark):
+    from wardline.plans import clinical
+
+    path = data_dir("sf0.01")
+    taken = duck(path).execute("SELECT rtrim(test_name) FROM medical_test WHERE test_name IS NOT NULL LIMIT 1").fetchone()[0]
+    assert clinical.patients_with_disease(spark, path, gate_names=(taken,)).count() == 0
+    never = clinical.patients_with_disease(spark, path, gate_names=("no such test",)).count()
+    assert never == clinical.patients_with_disease(spark, path).count() > 0
