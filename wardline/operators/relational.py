@@ -90,3 +90,20 @@ def divide(
         .filter(F.coalesce(F.col("_matched"), F.lit(0)) == need)
         .select(*key)
     )
+
+
+# Largest table a job broadcasts on its own authority: a few hundred
+# megabytes of narrow reference rows at most.
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """``df`` marked for broadcast if it has at most ``max_rows`` rows, else unchanged.
+
+    For joins Spark cannot size on its own, such as a static table joined to
+    every micro-batch of a stream.  The bound is checked by counting at most
+    ``max_rows + 1`` rows; a larger table is left to a shuffle join.
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df

@@ -289,3 +289,58 @@ a AS (SELECT rtrim(a.hospital_name) AS hospital_name,
 SELECT hospital_name, CAST(age // 10 * 10 AS INTEGER) AS age_band, count(*) AS admissions
 FROM a WHERE age >= 0 GROUP BY 1, 2
 """
+
+
+def admission_feed_quality(spark: SparkSession, data) -> DataFrame:
+    """How clean the admission feed is, per hospital as recorded on each row.
+
+    ``rows``: admission rows; ``keys``: distinct (patient, admission date);
+    ``exact_repeats``: rows that repeat an earlier row in all five columns
+    (text without trailing blanks); ``resent_keys``: keys delivered at more
+    than one ``recorded_at``; ``corrected_keys``: keys whose rows carry more
+    than one non-null priority.  A null hospital forms its own group.
+    """
+    t = Tables.of(spark, data)
+    rows = t["admission"]
+    key = ["hospital_name", "patient_id", "admission_date"]
+    per_key = rows.groupBy(*key).agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.count_distinct("recorded_at").alias("_deliveries"),
+        F.count_distinct("priority").alias("_priorities"),
+    )
+    per_hospital = per_key.groupBy("hospital_name").agg(
+        F.sum("_rows").alias("rows"),
+        F.count(F.lit(1)).alias("keys"),
+        F.count(F.when(F.col("_deliveries") > 1, 1)).alias("resent_keys"),
+        F.count(F.when(F.col("_priorities") > 1, 1)).alias("corrected_keys"),
+    )
+    repeats = (
+        rows.groupBy(*rows.columns)
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .groupBy("hospital_name")
+        .agg(F.sum(F.col("_n") - 1).alias("exact_repeats"))
+    )
+    return per_hospital.join(repeats, per_hospital["hospital_name"].eqNullSafe(repeats["hospital_name"])).select(
+        per_hospital["hospital_name"],
+        F.col("rows").cast("bigint").alias("rows"),
+        "keys",
+        F.col("exact_repeats").cast("bigint").alias("exact_repeats"),
+        "resent_keys",
+        "corrected_keys",
+    )
+
+
+ADMISSION_FEED_QUALITY_SQL = """
+WITH a AS (SELECT patient_id, admission_date, rtrim(priority) AS priority, rtrim(hospital_name) AS hospital_name,
+                  recorded_at FROM admission),
+k AS (SELECT hospital_name, patient_id, admission_date, count(*) AS n, count(DISTINCT recorded_at) AS d,
+             count(DISTINCT priority) AS p FROM a GROUP BY 1, 2, 3),
+r AS (SELECT hospital_name, sum(n - 1) AS exact_repeats
+      FROM (SELECT hospital_name, count(*) AS n FROM a
+            GROUP BY patient_id, admission_date, priority, hospital_name, recorded_at)
+      GROUP BY 1)
+SELECT k.hospital_name, sum(k.n) AS rows, count(*) AS keys, any_value(r.exact_repeats) AS exact_repeats,
+       count(*) FILTER (WHERE k.d > 1) AS resent_keys, count(*) FILTER (WHERE k.p > 1) AS corrected_keys
+FROM k JOIN r ON r.hospital_name IS NOT DISTINCT FROM k.hospital_name
+GROUP BY k.hospital_name
+"""
