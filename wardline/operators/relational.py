@@ -23,15 +23,14 @@ def top_with_ties(df: DataFrame, measure: str, by: Sequence[str] = ()) -> DataFr
     """Rows whose ``measure`` equals the largest ``measure`` (per ``by`` group), ties kept.
 
     ``x >= ALL (...)`` over the same rows.  The maximum is an aggregate, so a
-    group with many rows is reduced map-side before it meets a shuffle;
-    the per-group maxima are joined back on the group key and the value.
+    group with many rows is reduced map-side before it meets a shuffle; the
+    maxima are semi-joined back on the group key and the value.  Both sides
+    come from the same plan, so Spark computes ``df`` once and reuses its
+    exchange; the single-row global maximum is broadcast.
     """
     by = list(by)
-    if not by:
-        top = df.select(F.max(measure)).scalar()
-        return df.filter(F.col(measure) == top)
     best = df.groupBy(*by).agg(F.max(measure).alias(measure))
-    return df.join(best, on=[*by, measure], how="left_semi")
+    return df.join(best, on=[*by, measure], how="left_semi").select(*df.columns)
 
 
 def ge_all(df: DataFrame, value: str, others: DataFrame, other_value: str) -> DataFrame:
@@ -41,14 +40,14 @@ def ge_all(df: DataFrame, value: str, others: DataFrame, other_value: str) -> Da
     too); a null among ``others`` keeps none; otherwise the row must not be
     null and must reach the maximum.
     """
-    stats = others.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.count(other_value).alias("non_null"),
-        F.max(other_value).alias("top"),
-    )
-    n = stats.select("n").scalar()
-    non_null = stats.select("non_null").scalar()
-    top = stats.select("top").scalar()
+    stats = others.select(
+        F.struct(
+            F.count(F.lit(1)).alias("n"),
+            F.count(other_value).alias("non_null"),
+            F.max(other_value).alias("top"),
+        )
+    ).scalar()
+    n, non_null, top = stats.getField("n"), stats.getField("non_null"), stats.getField("top")
     keep = (n == 0) | ((n == non_null) & (F.col(value) >= top))
     return df.filter(F.coalesce(keep, F.lit(False)))
 
