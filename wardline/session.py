@@ -41,12 +41,12 @@ def shared_root(spark: SparkSession) -> str:
 
     Jobs write their outputs, snapshots, quarantine tables and streaming
     checkpoints below it, so every executor and a restarted driver see them.
+    When the session names none, the SQL warehouse folder (the cluster's
+    table storage) is used instead; the setting itself is left untouched.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            f"{CHECKPOINT_CONF} is not set; point it at a folder shared by the cluster"
-        )
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/wardline-shared"
     return root.rstrip("/")
 
 
