@@ -248,3 +248,16 @@ def required_columns(table: str) -> list[str]:
     if table == "person":
         cols.append("phones.phone_number")
     return cols
+
+
+def stored_ddl(table: str) -> str:
+    """The schema of a table as stored, as a DDL string.
+
+    The same as the declared types, except that birth dates arrive as
+    month-first text and are parsed by the jobs.
+    """
+    cols = []
+    for c in TABLES[table].columns:
+        dtype = "string" if (table, c.name) == ("person", "date_of_birth") else c.dtype
+        cols.append(f"`{c.name}` {dtype}")
+    return ", ".join(cols)

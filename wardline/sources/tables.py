@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from wardline.sources.schema import TABLES
+from wardline.sources.schema import TABLES, stored_ddl
 
 
 def trim_text(df: DataFrame) -> DataFrame:
@@ -75,6 +75,7 @@ class Tables(Mapping):
         self.spark = spark
         self.data_dir = data_dir.rstrip("/") if data_dir else None
         self._frames = dict(frames or {})
+        self._raw: dict[str, DataFrame] = {}
         self._clean: dict[str, DataFrame] = {}
 
     @classmethod
@@ -95,11 +96,21 @@ class Tables(Mapping):
         return f"{self.data_dir}/{name}.parquet"
 
     def raw(self, name: str, where: Column | None = None) -> DataFrame:
-        """The table as stored, optionally filtered before anything else."""
+        """The table as stored, optionally filtered before anything else.
+
+        Stored tables are read under their declared schema, so no file
+        footer is opened to infer one, and each table is read once per
+        ``Tables``.
+        """
         if name in self._frames:
             df = self._frames[name]
         else:
-            df = self.spark.read.parquet(self.path(name))
+            if name not in self._raw:
+                reader = self.spark.read
+                if name in TABLES:
+                    reader = reader.schema(stored_ddl(name))
+                self._raw[name] = reader.parquet(self.path(name))
+            df = self._raw[name]
         return df.filter(where) if where is not None else df
 
     def clean(self, name: str, where: Column | None = None) -> DataFrame:
