@@ -46,14 +46,6 @@ def repeated_keys(df: DataFrame, key: Sequence[str]) -> DataFrame:
     return present.join(dup, on=key, how="left_semi")
 
 
-def key_summary(detail: DataFrame, table: str, key: Sequence[str]) -> DataFrame:
-    """(table_name, duplicated_keys, rows_in_duplicates) from the rows of repeated keys."""
-    return detail.agg(
-        F.count_distinct(*[F.col(k) for k in key]).alias("duplicated_keys"),
-        F.count(F.lit(1)).alias("rows_in_duplicates"),
-    ).select(F.lit(table).alias("table_name"), "duplicated_keys", "rows_in_duplicates")
-
-
 def domain_violations(values: DataFrame, table: str, column: str, allowed: Sequence[str]) -> DataFrame:
     """(table_name, column_name, value, violations) for non-null values outside ``allowed``."""
     v = F.col(column)

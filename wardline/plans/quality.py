@@ -1,9 +1,9 @@
 """Integrity jobs: every declared rule of the model checked over all tables.
 
 Each check returns a small report DataFrame.  Checks that promise detail
-(repeated keys, orphan rows) write the offending rows to a folder below the
-job's output folder first and derive the report from what they wrote, so the
-large tables are scanned once.
+(repeated keys, orphan rows) write the offending rows of all tables as one
+detail table below the job's output folder first, in one job, and derive
+the report from what they wrote, so the large tables are scanned once.
 """
 
 from __future__ import annotations
@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from wardline.functions.expressions import parse_month_first
 from wardline.operators.integrity import (
     domain_violations,
-    key_summary,
     length_violations,
     missing_children,
     null_counts,
@@ -62,14 +61,35 @@ def _key_tables(t: Tables) -> list[tuple[str, DataFrame, list[str]]]:
 
 
 def check_primary_key(spark: SparkSession, data, out_dir: str | None = None) -> DataFrame:
-    """Repeated values of every declared key; the rows carrying them are written as detail tables."""
+    """Repeated values of every declared key, zero counts included.
+
+    The rows carrying repeated keys are written first, for every key, as one
+    detail table (``table_name``, the key and the whole row as JSON), in a
+    single job; the counts are then taken from that table.
+    """
     t = Tables.of(spark, data)
     folder = job_folder(spark, "check_primary_key", t, out_dir)
-    parts = []
-    for name, df, key in _key_tables(t):
-        detail = replace_table(repeated_keys(df, key), f"{folder}/{name}")
-        parts.append(key_summary(detail, name, key))
-    return _union(parts)
+    tables = _key_tables(t)
+    detail = _union(
+        [
+            repeated_keys(df, key).select(
+                F.lit(name).alias("table_name"),
+                F.to_json(F.struct(*key)).alias("key"),
+                F.to_json(F.struct(*df.columns)).alias("row"),
+            )
+            for name, df, key in tables
+        ]
+    )
+    written = replace_table(detail, f"{folder}/detail")
+    counts = written.groupBy("table_name").agg(
+        F.count_distinct("key").alias("duplicated_keys"), F.count(F.lit(1)).alias("rows_in_duplicates")
+    )
+    names = spark.createDataFrame([(name,) for name, _, _ in tables], "table_name string")
+    return names.join(counts, "table_name", "left").select(
+        "table_name",
+        F.coalesce(F.col("duplicated_keys"), F.lit(0)).alias("duplicated_keys"),
+        F.coalesce(F.col("rows_in_duplicates"), F.lit(0)).alias("rows_in_duplicates"),
+    )
 
 
 def check_domain(spark: SparkSession, data) -> DataFrame:
@@ -82,27 +102,41 @@ def check_domain(spark: SparkSession, data) -> DataFrame:
     return _union(parts)
 
 
-def _edge_name(fk) -> str:
-    return f"{fk.child}__{'_'.join(fk.child_columns)}__{fk.parent}"
+def _edge_columns(fk):
+    return (
+        F.lit(fk.child).alias("child_table"),
+        F.lit(",".join(fk.child_columns)).alias("child_columns"),
+        F.lit(fk.parent).alias("parent_table"),
+    )
 
 
 def check_foreign_key(spark: SparkSession, data, out_dir: str | None = None) -> DataFrame:
-    """Orphan rows per foreign key, zero counts included; orphans are written per edge."""
+    """Orphan rows per foreign key, zero counts included.
+
+    The orphan rows of every edge are written first as one detail table
+    (the edge and the whole row as JSON), in a single job; the counts are
+    then taken from that table.
+    """
     t = Tables.of(spark, data)
     folder = job_folder(spark, "check_foreign_key", t, out_dir)
-    parts = []
-    for fk in FOREIGN_KEYS:
-        bad = orphans(t[fk.child], fk.child_columns, t[fk.parent], fk.parent_columns)
-        written = replace_table(bad, f"{folder}/{_edge_name(fk)}")
-        parts.append(
-            written.agg(F.count(F.lit(1)).alias("orphan_rows")).select(
-                F.lit(fk.child).alias("child_table"),
-                F.lit(",".join(fk.child_columns)).alias("child_columns"),
-                F.lit(fk.parent).alias("parent_table"),
-                "orphan_rows",
+    detail = _union(
+        [
+            orphans(t[fk.child], fk.child_columns, t[fk.parent], fk.parent_columns).select(
+                *_edge_columns(fk), F.to_json(F.struct("*")).alias("row")
             )
-        )
-    return _union(parts)
+            for fk in FOREIGN_KEYS
+        ]
+    )
+    written = replace_table(detail, f"{folder}/detail")
+    edge = ["child_table", "child_columns", "parent_table"]
+    counts = written.groupBy(*edge).agg(F.count(F.lit(1)).alias("orphan_rows"))
+    edges = spark.createDataFrame(
+        [(fk.child, ",".join(fk.child_columns), fk.parent) for fk in FOREIGN_KEYS],
+        "child_table string, child_columns string, parent_table string",
+    )
+    return edges.join(counts, edge, "left").select(
+        *edge, F.coalesce(F.col("orphan_rows"), F.lit(0)).alias("orphan_rows")
+    )
 
 
 def orphan_counts(spark: SparkSession, data) -> DataFrame:
@@ -111,14 +145,7 @@ def orphan_counts(spark: SparkSession, data) -> DataFrame:
     parts = []
     for fk in FOREIGN_KEYS:
         n = orphan_count(t[fk.child], fk.child_columns, t[fk.parent], fk.parent_columns)
-        parts.append(
-            n.select(
-                F.lit(fk.child).alias("child_table"),
-                F.lit(",".join(fk.child_columns)).alias("child_columns"),
-                F.lit(fk.parent).alias("parent_table"),
-                "orphan_rows",
-            )
-        )
+        parts.append(n.select(*_edge_columns(fk), "orphan_rows"))
     return _union(parts)
 
 
