@@ -1,11 +1,12 @@
 """Cascading deletes and the rows that block them.
 
-A delete never modifies stored data in place: it computes, per affected
-table, the rows that go (semi-joins along cascading foreign keys, parents
-first) and writes a new snapshot of the rows that stay, as stored (the matching
-anti-joins).  Keys are compared without trailing blanks.  Rows that would survive while still pointing at a deleted row
-through a key without cascade block the delete; when any exist, no
-snapshot is written.  Every report counts rows lazily from the inputs.
+A delete never modifies stored data in place.  ``cascade`` follows the
+foreign keys declared ``ON DELETE CASCADE`` in the table specs, parents
+first, and flags per table the rows that go; the rows that stay are written
+as a new snapshot, as stored.  Keys are compared without trailing blanks.
+``blockers`` finds kept rows that still point at a deleted row through a key
+without cascade; when there are any, no snapshot is written.  Every report
+counts rows lazily, one pass per table.
 """
 
 from __future__ import annotations
@@ -14,21 +15,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from wardline.sources.schema import FOREIGN_KEYS, TABLE_ORDER
 from wardline.sources.store import job_folder, replace_table
 from wardline.sources.tables import Tables, text_equals
 
-PAIR = ["department_name", "hospital_name"]
 DEFAULT_HOSPITAL = "Marrowgate General Hospital"
 
 
-def _ids(df: DataFrame, column: str, alias: str) -> DataFrame:
-    return df.select(F.col(column).alias(alias)).dropna().distinct()
-
-
-def _trimmed(df: DataFrame, columns: list[str]) -> DataFrame:
-    return df.select(*[F.rtrim(c).alias(c) for c in columns]).distinct()
-
-
 class Deletion:
     """Rows deleted from, and kept in, each affected table.
 
@@ -88,51 +81,107 @@ class Deletion:
 HOSPITAL_TABLES = ["hospital", "department", "physician", "nurse", "nurse_assignment", "diagnosis", "admission"]
 
 
-def hospital_deletion(t: Tables, hospital: str) -> Deletion:
-    """The cascade of deleting one hospital: departments, their staff, those physicians' diagnoses, admissions."""
+def _deleted_keys(d: Deletion, parent: str, columns: tuple[str, ...]) -> DataFrame:
+    """Distinct key values of the deleted rows of ``parent``, text without trailing blanks."""
+    rows = d.deleted(parent)
+    cols = []
+    for c in columns:
+        col = F.col(c)
+        if isinstance(rows.schema[c].dataType, T.StringType):
+            col = F.rtrim(col)
+        cols.append(col.alias(c))
+    return rows.select(*cols).dropna().distinct()
+
+
+def cascade(
+    t: Tables,
+    table: str,
+    condition: Column | None = None,
+    keys: DataFrame | None = None,
+    on: list[str] | None = None,
+) -> Deletion:
+    """Delete the rows of ``table`` and everything that cascades from them.
+
+    The rows are those matching ``condition`` (over stored columns), or
+    those whose ``on`` columns match the distinct rows of ``keys``.
+
+    Tables are visited parents first (the declared table order is
+    topological for the cascading keys).  A table loses the rows whose key
+    matches a deleted row of a parent through a key declared ``ON DELETE
+    CASCADE``; keys without cascade delete nothing, they block (see
+    ``blockers``).  Every step is a left join to the distinct deleted keys,
+    so it stays a shuffle or a broadcast by size, never a per-row loop.
+    """
     d = Deletion()
-    d.by_filter("hospital", t.raw("hospital"), F.rtrim("hospital_name") == hospital)
-    gone_hospital = _trimmed(d.deleted("hospital"), ["hospital_name"])
-    d.by_keys("department", t.raw("department"), gone_hospital, ["hospital_name"])
-    gone_departments = _trimmed(d.deleted("department"), PAIR)
-    for staff in ("physician", "nurse", "nurse_assignment"):
-        d.by_keys(staff, t.raw(staff), gone_departments, PAIR)
-    gone_physicians = _ids(d.deleted("physician"), "physician_id", "physician_id")
-    d.by_keys("diagnosis", t.raw("diagnosis"), gone_physicians, ["physician_id"])
-    known = t.raw("hospital", text_equals("hospital_name", hospital))
-    d.by_filter("admission", t.raw("admission"), text_equals("hospital_name", hospital) & known.exists())
+    if keys is not None:
+        d.by_keys(table, t.raw(table), keys, on)
+    else:
+        d.by_filter(table, t.raw(table), condition)
+    for child in TABLE_ORDER[TABLE_ORDER.index(table) + 1 :]:
+        keys = []
+        for fk in FOREIGN_KEYS:
+            if fk.cascade and fk.child == child and fk.parent in d.flagged:
+                parent_keys = _deleted_keys(d, fk.parent, fk.parent_columns)
+                keys.append(
+                    parent_keys.select(
+                        *[F.col(p).alias(c) for p, c in zip(fk.parent_columns, fk.child_columns)]
+                    )
+                )
+                columns = list(fk.child_columns)
+        if len(keys) == 1:
+            d.by_keys(child, t.raw(child), keys[0], columns)
+        elif keys:
+            raise ValueError(f"{child} cascades from several parents; the model declares one")
     return d
 
 
-def _blockers(t: Tables, d: Deletion) -> DataFrame:
-    gone_physicians = _ids(d.deleted("physician"), "physician_id", "deleted_id")
-    gone_nurses = _ids(d.deleted("nurse"), "nurse_id", "deleted_id")
+def blockers(t: Tables, d: Deletion) -> DataFrame:
+    """Kept rows that still point at a deleted row through a key without cascade.
 
-    def count(rows: DataFrame, column: str, ids: DataFrame, blocker: str, deleted: str) -> DataFrame:
-        return (
-            rows.select(F.col(column).alias("deleted_id"))
-            .join(ids, "deleted_id", "left_semi")
+    One row per (blocker_table, deleted_id): the blocking table, the table
+    of the deleted row, the deleted row's key and the number of blocking
+    rows.  No rows means the delete may proceed.
+    """
+    parts = []
+    for fk in FOREIGN_KEYS:
+        if fk.cascade or fk.parent not in d.flagged or len(fk.child_columns) != 1:
+            continue
+        (column,) = fk.child_columns
+        kept = d.kept(fk.child) if fk.child in d.flagged else t.raw(fk.child)
+        gone = _deleted_keys(d, fk.parent, fk.parent_columns).select(
+            F.col(fk.parent_columns[0]).alias("deleted_id")
+        )
+        parts.append(
+            kept.select(F.col(column).alias("deleted_id"))
+            .join(gone, "deleted_id", "left_semi")
             .groupBy("deleted_id")
             .agg(F.count(F.lit(1)).alias("blocker_rows"))
             .select(
-                F.lit(blocker).alias("blocker_table"),
-                F.lit(deleted).alias("deleted_table"),
+                F.lit(fk.child).alias("blocker_table"),
+                F.lit(fk.parent).alias("deleted_table"),
                 "deleted_id",
                 "blocker_rows",
             )
         )
+    if not parts:
+        return t.spark.createDataFrame(
+            [], "blocker_table string, deleted_table string, deleted_id bigint, blocker_rows bigint"
+        )
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
 
-    return (
-        count(t.raw("prescription"), "physician_id", gone_physicians, "prescription", "physician")
-        .unionByName(count(d.kept("nurse_assignment"), "nurse_id", gone_nurses, "nurse_assignment", "nurse"))
-        .unionByName(count(t.raw("patient"), "nurse_id", gone_nurses, "patient", "nurse"))
-    )
+
+def hospital_deletion(t: Tables, hospital: str) -> Deletion:
+    """The cascade of deleting one hospital: departments, their staff, those physicians' diagnoses, admissions."""
+    return cascade(t, "hospital", text_equals("hospital_name", hospital))
 
 
 def delete_blockers_hospital(spark: SparkSession, data, hospital=DEFAULT_HOSPITAL) -> DataFrame:
     """Rows kept by a hospital's cascading delete that still refer to a deleted physician or nurse."""
     t = Tables.of(spark, data)
-    return _blockers(t, hospital_deletion(t, hospital))
+    return blockers(t, hospital_deletion(t, hospital))
 
 
 def cascade_delete_hospital(
@@ -144,7 +193,7 @@ def cascade_delete_hospital(
     """
     t = Tables.of(spark, data)
     d = hospital_deletion(t, hospital)
-    if _blockers(t, d).isEmpty():
+    if blockers(t, d).isEmpty():
         d.write(job_folder(spark, "cascade_delete_hospital", t, out_dir))
     return d.report(HOSPITAL_TABLES)
 
@@ -154,11 +203,9 @@ def cascade_delete_drug_category(
 ) -> DataFrame:
     """Delete every drug of a category and its prescriptions, and write new snapshots of both."""
     t = Tables.of(spark, data)
-    d = Deletion()
-    d.by_filter("drug", t.raw("drug"), F.rtrim("category") == category)
-    codes = _trimmed(d.deleted("drug"), ["drug_code"])
-    d.by_keys("prescription", t.raw("prescription"), codes, ["drug_code"])
-    d.write(job_folder(spark, "cascade_delete_drug_category", t, out_dir))
+    d = cascade(t, "drug", F.rtrim("category") == category)
+    if blockers(t, d).isEmpty():
+        d.write(job_folder(spark, "cascade_delete_drug_category", t, out_dir))
     return d.report(["drug", "prescription"])
 
 
@@ -180,31 +227,18 @@ def cascade_delete_persons(
     """
     t = Tables.of(spark, data)
     ids = (person_ids if person_ids is not None else persons_in_city(spark, t)).select("person_id").distinct()
-    d = Deletion()
-    d.by_keys("person", t.raw("person"), ids, ["person_id"])
-    d.by_keys("patient", t.raw("patient"), ids.withColumnRenamed("person_id", "patient_id"), ["patient_id"])
-    gone_patients = _ids(d.deleted("patient"), "patient_id", "patient_id")
-    d.by_keys("medical_test", t.raw("medical_test"), gone_patients, ["patient_id"])
-
-    def refs(table: str, column: str, keys: DataFrame) -> DataFrame:
-        return t.raw(table).select(F.col(column).alias("_k")).join(keys, "_k", "left_semi")
-
-    person_keys = ids.select(F.col("person_id").alias("_k"))
-    patient_keys = gone_patients.select(F.col("patient_id").alias("_k"))
-    blocked = {
-        "person": refs("physician", "physician_id", person_keys)
-        .unionByName(refs("nurse", "nurse_id", person_keys))
-        .unionByName(refs("admission", "patient_id", person_keys)),
-        "patient": refs("diagnosis", "patient_id", patient_keys).unionByName(
-            refs("prescription", "patient_id", patient_keys)
-        ),
-    }
-    report = d.report(["person", "patient", "medical_test"])
-    blocked_by = F.when(
-        F.col("table_name") == "person", blocked["person"].select(F.count(F.lit(1))).scalar()
-    ).when(F.col("table_name") == "patient", blocked["patient"].select(F.count(F.lit(1))).scalar())
-    report = report.withColumn("blocked_by", F.coalesce(blocked_by, F.lit(0)).cast("bigint"))
-    if blocked["person"].isEmpty() and blocked["patient"].isEmpty():
+    d = cascade(t, "person", keys=ids, on=["person_id"])
+    blocked = blockers(t, d).groupBy("deleted_table").agg(F.sum("blocker_rows").alias("blocked_by"))
+    report = d.report(["person", "patient", "medical_test"]).join(
+        blocked.withColumnRenamed("deleted_table", "table_name"), "table_name", "left"
+    )
+    report = report.select(
+        "table_name",
+        "deleted_rows",
+        "remaining_rows",
+        F.coalesce(F.col("blocked_by"), F.lit(0)).cast("bigint").alias("blocked_by"),
+    )
+    if blockers(t, d).isEmpty():
         d.write(job_folder(spark, "cascade_delete_persons", t, out_dir))
     return report
 
