@@ -18,6 +18,7 @@ CASES = [
     (loading.validated_load_admissions, loading.VALIDATED_LOAD_ADMISSIONS_SQL, True),
     (loading.validated_load_prescriptions, loading.VALIDATED_LOAD_PRESCRIPTIONS_SQL, True),
     (loading.validated_load_medical_tests, loading.VALIDATED_LOAD_MEDICAL_TESTS_SQL, True),
+    (loading.validated_load_diagnoses, loading.VALIDATED_LOAD_DIAGNOSES_SQL, True),
     (deletes.cascade_delete_hospital, deletes.CASCADE_DELETE_HOSPITAL_SQL, True),
     (deletes.delete_blockers_hospital, deletes.DELETE_BLOCKERS_HOSPITAL_SQL, False),
     (deletes.cascade_delete_drug_category, deletes.CASCADE_DELETE_DRUG_CATEGORY_SQL, True),

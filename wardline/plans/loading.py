@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from wardline.functions.expressions import format_month_first, parse_month_first
 from wardline.operators.validation import duplicate_flag, presence_flag, with_reasons
-from wardline.sources.schema import ADMISSION_PRIORITIES, TABLE_ORDER, TABLES
+from wardline.sources.schema import ADMISSION_PRIORITIES, DOMAINS, FOREIGN_KEYS, TABLE_ORDER, TABLES
 from wardline.sources.store import append_batch, job_folder, replace_table
 from wardline.sources.tables import Tables, trim_text
 
@@ -213,3 +213,75 @@ r AS (SELECT b.*, list_filter([
       FROM b JOIN k USING (patient_id, test_id))
 SELECT patient_id, test_id, test_name, fee, test_date, results, len(reasons) = 0 AS accepted, reasons FROM r
 """
+
+
+def spec_rules(t: Tables, table: str, batch: DataFrame) -> tuple[DataFrame, list[tuple[str, object]]]:
+    """Flag a batch of ``table`` by every rule its spec declares; return it with named rules.
+
+    Rules, in order: ``null_<column>`` for each required column outside the
+    key, ``duplicate_key``, ``bad_<column>`` for each value domain,
+    ``unknown_<parent>`` for each foreign key (a key with a null part
+    passes), and ``too_long`` for text beyond its declared length.
+    """
+    spec = TABLES[table]
+    rules: list[tuple[str, object]] = []
+    for c in spec.columns:
+        if c.required and c.name not in spec.key:
+            rules.append((f"null_{c.name}", F.col(c.name).isNull()))
+    flagged = duplicate_flag(batch, list(spec.key), "_dup")
+    rules.append(("duplicate_key", F.col("_dup")))
+    for (dt, column), allowed in DOMAINS.items():
+        if dt == table:
+            rules.append((f"bad_{column}", F.col(column).isNotNull() & ~F.col(column).isin(*allowed)))
+    for i, fk in enumerate(FOREIGN_KEYS):
+        if fk.child != table:
+            continue
+        flag = f"_fk{i}"
+        flagged = presence_flag(flagged, list(fk.child_columns), t[fk.parent], list(fk.parent_columns), flag)
+        present = F.lit(True)
+        for c in fk.child_columns:
+            present = present & F.col(c).isNotNull()
+        rules.append((f"unknown_{fk.parent}", present & ~F.col(flag)))
+    too_long = F.lit(False)
+    for c in spec.columns:
+        if c.length:
+            too_long = too_long | F.coalesce(F.char_length(c.name) > c.length, F.lit(False))
+    rules.append(("too_long", too_long))
+    return flagged, rules
+
+
+def validated_load(spark: SparkSession, data, table: str, out_dir: str | None = None) -> DataFrame:
+    """Validate the whole stored ``table`` as one batch against its spec and load it.
+
+    Accepted rows are appended to the typed table and rejected rows, with
+    every reason, to its quarantine table; see ``spec_rules``.
+    """
+    t = Tables.of(spark, data)
+    folder = job_folder(spark, f"validated_load_{table}", t, out_dir)
+    columns = TABLES[table].column_names
+    batch = t[table].select(*columns)
+    flagged, rules = spec_rules(t, table, batch)
+    return _load_batch(spark, t, table, with_reasons(flagged, rules), columns, folder)
+
+
+def validated_load_diagnoses(spark: SparkSession, data, out_dir: str | None = None) -> DataFrame:
+    """Validate and load the diagnosis table by its spec: date, key, prognosis, patient, physician, lengths."""
+    return validated_load(spark, data, "diagnosis", out_dir)
+
+
+VALIDATED_LOAD_DIAGNOSES_SQL = """
+WITH b AS (SELECT patient_id, physician_id, rtrim(disease) AS disease, diagnosis_date, rtrim(prognosis) AS prognosis
+           FROM diagnosis),
+k AS (SELECT patient_id, physician_id, count(*) AS n FROM b GROUP BY ALL),
+r AS (SELECT b.*, list_filter([
+        CASE WHEN b.diagnosis_date IS NULL THEN 'null_diagnosis_date' END,
+        CASE WHEN k.n > 1 THEN 'duplicate_key' END,
+        CASE WHEN b.prognosis IS NOT NULL AND b.prognosis NOT IN ('excellent', 'good', 'fair', 'poor', 'very poor')
+             THEN 'bad_prognosis' END,
+        CASE WHEN b.patient_id NOT IN (SELECT patient_id FROM patient) THEN 'unknown_patient' END,
+        CASE WHEN b.physician_id NOT IN (SELECT physician_id FROM physician) THEN 'unknown_physician' END,
+        CASE WHEN coalesce(length(b.disease) > 200, false) OR coalesce(length(b.prognosis) > 60, false)
+             THEN 'too_long' END], lambda x: x IS NOT NULL) AS reasons
+      FROM b JOIN k USING (patient_id, physician_id))
+SELECT patient_id, physician_id, disease, diagnosis_date, prognosis, len(reasons) = 0 AS accepted, reasons FROM r
+"""
