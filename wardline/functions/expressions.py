@@ -74,3 +74,17 @@ def like_any(c, patterns) -> Column:
 def month_start(c) -> Column:
     """First day of the calendar month of a date."""
     return F.trunc(_col(c), "month")
+
+
+MICROS_PER_DAY = 86_400_000_000
+
+
+def delay_micros(recorded_at, day) -> Column:
+    """Microseconds from 00:00 UTC of ``day`` to the timestamp ``recorded_at``."""
+    return F.unix_micros(_col(recorded_at)) - F.unix_date(_col(day)).cast("bigint") * MICROS_PER_DAY
+
+
+def whole_days(micros) -> Column:
+    """A duration in microseconds as whole days, rounded down (toward minus infinity)."""
+    m = _col(micros)
+    return ((m - F.pmod(m, F.lit(MICROS_PER_DAY))) / F.lit(MICROS_PER_DAY)).cast("bigint")

@@ -13,12 +13,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from wardline.functions.expressions import completed_years, date_lit, month_start, parse_month_first
+from wardline.functions.expressions import (
+    completed_years,
+    date_lit,
+    delay_micros,
+    month_start,
+    parse_month_first,
+    whole_days,
+)
 from wardline.operators.relational import top_k, top_with_ties
 from wardline.sources.tables import Tables, text_equals, text_in
 
 DEFAULT_HOSPITAL = "Marrowgate General Hospital"
-MICROS_PER_DAY = 86_400_000_000
 
 
 def admissions_per_hospital(spark: SparkSession, data, start="2017-08-05", end="2017-08-10") -> DataFrame:
@@ -169,7 +175,7 @@ def admission_lateness_profile(spark: SparkSession, data, hours=48) -> DataFrame
     ``max_delay_days`` is the largest delay in whole days, rounded down.
     """
     t = Tables.of(spark, data)
-    delay = F.unix_micros("recorded_at") - F.unix_date("admission_date").cast("bigint") * MICROS_PER_DAY
+    delay = delay_micros("recorded_at", "admission_date")
     limit = int(round(float(hours) * 3_600_000_000))
     longest = F.max("_delay")
     return (
@@ -180,9 +186,7 @@ def admission_lateness_profile(spark: SparkSession, data, hours=48) -> DataFrame
             F.count(F.lit(1)).alias("admissions"),
             F.count(F.when(F.col("_delay") > limit, 1)).alias("late_rows"),
             F.count(F.when(F.col("_delay") < 0, 1)).alias("early_rows"),
-            ((longest - F.pmod(longest, F.lit(MICROS_PER_DAY))) / F.lit(MICROS_PER_DAY))
-            .cast("bigint")
-            .alias("max_delay_days"),
+            whole_days(longest).alias("max_delay_days"),
         )
     )
 
