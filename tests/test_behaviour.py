@@ -109,11 +109,11 @@ def _split_feed(table_path: str, pieces: int) -> str:
 def test_daily_counts_stream_late_files_and_restart(spark, scratch):
     path = data_dir("odd")
     feed = _split_feed(f"{path}/admission.parquet", 3)
-    jobs.admission_daily_counts_stream(spark, path, feed_dir=feed, out_dir=scratch).collect()
+    jobs.admission_daily_counts_stream(spark, path, feed_dir=feed, out_dir=scratch, files_per_batch=1).collect()
     # A late file re-delivers every row once more; the restart must count it once.
     pq.write_table(pq.read_table(f"{path}/admission.parquet"), os.path.join(feed, "part-late.parquet"))
-    got = spark_rows(jobs.admission_daily_counts_stream(spark, path, feed_dir=feed, out_dir=scratch))
-    again = spark_rows(jobs.admission_daily_counts_stream(spark, path, feed_dir=feed, out_dir=scratch))
+    got = spark_rows(jobs.admission_daily_counts_stream(spark, path, feed_dir=feed, out_dir=scratch, files_per_batch=1))
+    again = spark_rows(jobs.admission_daily_counts_stream(spark, path, feed_dir=feed, out_dir=scratch, files_per_batch=1))
     doubled = jobs.ADMISSION_DAILY_COUNTS_SQL.replace(
         "FROM admission", "FROM (SELECT * FROM admission UNION ALL SELECT * FROM admission)")
     assert got == again == sql_rows(duck(path), doubled)
@@ -122,12 +122,12 @@ def test_daily_counts_stream_late_files_and_restart(spark, scratch):
 def test_stream_dedupe_and_ingest_over_many_files(spark, scratch):
     path = data_dir("odd")
     feed = _split_feed(f"{path}/prescription.parquet", 4)
-    got = spark_rows(jobs.prescription_stream_dedupe(spark, path, feed_dir=feed, out_dir=f"{scratch}/p"))
+    got = spark_rows(jobs.prescription_stream_dedupe(spark, path, feed_dir=feed, out_dir=f"{scratch}/p", files_per_batch=1))
     assert got == sql_rows(duck(path), jobs.PRESCRIPTION_DEDUPE_SQL)
     feed = _split_feed(f"{path}/admission.parquet", 4)
-    got = spark_rows(jobs.admission_stream_ingest(spark, path, feed_dir=feed, out_dir=f"{scratch}/a"))
+    got = spark_rows(jobs.admission_stream_ingest(spark, path, feed_dir=feed, out_dir=f"{scratch}/a", files_per_batch=1))
     assert got == sql_rows(duck(path), jobs.ADMISSION_STREAM_INGEST_SQL)
-    again = spark_rows(jobs.admission_stream_ingest(spark, path, feed_dir=feed, out_dir=f"{scratch}/a"))
+    again = spark_rows(jobs.admission_stream_ingest(spark, path, feed_dir=feed, out_dir=f"{scratch}/a", files_per_batch=1))
     assert again == got
 
 
