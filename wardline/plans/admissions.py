@@ -348,3 +348,24 @@ SELECT k.hospital_name, sum(k.n) AS rows, count(*) AS keys, any_value(r.exact_re
 FROM k JOIN r ON r.hospital_name IS NOT DISTINCT FROM k.hospital_name
 GROUP BY k.hospital_name
 """
+
+
+def admission_weekday_profile(spark: SparkSession, data) -> DataFrame:
+    """Admissions and distinct patients per hospital and weekday (1 Monday to 7 Sunday), for staffing.
+
+    Rows without a hospital are left out.
+    """
+    t = Tables.of(spark, data)
+    return (
+        t["admission"]
+        .filter(F.col("hospital_name").isNotNull())
+        .groupBy("hospital_name", (F.weekday("admission_date") + 1).alias("weekday"))
+        .agg(F.count(F.lit(1)).alias("admissions"), F.count_distinct("patient_id").alias("patients"))
+    )
+
+
+ADMISSION_WEEKDAY_PROFILE_SQL = """
+SELECT rtrim(hospital_name) AS hospital_name, CAST(isodow(admission_date) AS INTEGER) AS weekday,
+       count(*) AS admissions, count(DISTINCT patient_id) AS patients
+FROM admission WHERE hospital_name IS NOT NULL GROUP BY 1, 2
+"""
