@@ -7,6 +7,8 @@ each report wrote, counted from what was written.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,13 +39,23 @@ REPORTS = {
 }
 
 
-def report_suite_run(spark: SparkSession, data, out_dir: str | None = None) -> DataFrame:
-    """Run and write all nineteen reports; one row per report with the rows it wrote."""
+def report_suite_run(spark: SparkSession, data, out_dir: str | None = None, parallel: int = 4) -> DataFrame:
+    """Run and write all nineteen reports; one row per report with the rows it wrote.
+
+    The reports are small and independent, so up to ``parallel`` of them are
+    submitted at once from separate threads; Spark schedules their jobs side
+    by side instead of leaving the cluster idle between them.
+    """
     t = Tables.of(spark, data)
     folder = job_folder(spark, "report_suite_run", t, out_dir)
+    for name in t:
+        t.clean(name)  # read every table once, before the threads share them
+    with ThreadPoolExecutor(max_workers=max(1, int(parallel))) as pool:
+        done = pool.map(lambda item: replace_table(item[1](spark, t), f"{folder}/{item[0]}"), REPORTS.items())
+        written_by_name = dict(zip(REPORTS, done))
     parts = []
-    for name, report in REPORTS.items():
-        written = replace_table(report(spark, t), f"{folder}/{name}")
+    for name in REPORTS:
+        written = written_by_name[name]
         parts.append(
             spark.range(1).select(
                 F.lit(name).alias("report_name"),
