@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wardline.sources.schema import FOREIGN_KEYS, TABLE_ORDER
-from wardline.sources.store import job_folder, replace_table
+from wardline.sources.store import job_folder, replace_tables
 from wardline.sources.tables import Tables, text_equals
 
 DEFAULT_HOSPITAL = "Marrowgate General Hospital"
@@ -74,8 +74,8 @@ class Deletion:
         return out
 
     def write(self, folder: str) -> None:
-        for name in self.flagged:
-            replace_table(self.kept(name), f"{folder}/{name}")
+        """Write the kept rows of every affected table as its new snapshot."""
+        replace_tables({name: self.kept(name) for name in self.flagged}, folder)
 
 
 HOSPITAL_TABLES = ["hospital", "department", "physician", "nurse", "nurse_assignment", "diagnosis", "admission"]

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from wardline.functions.expressions import format_month_first, parse_month_first
 from wardline.operators.validation import duplicate_flag, presence_flag, with_reasons
 from wardline.sources.schema import ADMISSION_PRIORITIES, DOMAINS, FOREIGN_KEYS, TABLE_ORDER, TABLES
-from wardline.sources.store import append_batch, job_folder, replace_table
+from wardline.sources.store import append_batch, job_folder, replace_tables
 from wardline.sources.tables import Tables, trim_text
 
 
@@ -45,9 +45,10 @@ def load_typed_tables(spark: SparkSession, data, out_dir: str | None = None) ->
     """
     t = Tables.of(spark, data)
     folder = job_folder(spark, "load_typed_tables", t, out_dir)
+    written_tables = replace_tables({name: typed(t, name) for name in TABLE_ORDER}, folder)
     rows = []
     for name in TABLE_ORDER:
-        written = replace_table(typed(t, name), f"{folder}/{name}")
+        written = written_tables[name]
         if name == "person":
             text = F.rtrim("date_of_birth")
             unparsed = t.raw("person").select(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,3 +35,15 @@ def append_batch(df: DataFrame, path: str, batch_id: str) -> None:
         .parquet(path)
     )
 
+
+
+def replace_tables(frames: dict[str, DataFrame], folder: str, parallel: int = 4) -> dict[str, DataFrame]:
+    """Write each DataFrame to ``folder/<name>`` (replacing earlier output) and read them back.
+
+    The writes are independent, so up to ``parallel`` run at once from
+    separate threads and Spark schedules their jobs side by side.
+    """
+    names = list(frames)
+    with ThreadPoolExecutor(max_workers=max(1, int(parallel))) as pool:
+        written = pool.map(lambda n: replace_table(frames[n], f"{folder}/{n}"), names)
+        return dict(zip(names, written))
