@@ -191,3 +191,20 @@ def test_single_name_gate_removes_every_row_when_the_test_was_taken(spark):
     assert clinical.patients_with_disease(spark, path, gate_names=(taken,)).count() == 0
     never = clinical.patients_with_disease(spark, path, gate_names=("no such test",)).count()
     assert never == clinical.patients_with_disease(spark, path).count() > 0
+
+
+def test_ingest_drops_repeats_arriving_in_later_files(spark, scratch):
+    path = data_dir("odd")
+    feed = _split_feed(f"{path}/admission.parquet", 2)
+    first = spark_rows(jobs.admission_stream_ingest(spark, path, feed_dir=feed, out_dir=scratch, files_per_batch=1))
+    # A late file re-delivers every row of the feed; nothing new may be written.
+    pq.write_table(pq.read_table(f"{path}/admission.parquet"), os.path.join(feed, "part-late.parquet"))
+    again = spark_rows(jobs.admission_stream_ingest(spark, path, feed_dir=feed, out_dir=scratch, files_per_batch=1))
+    assert again == first == sql_rows(duck(path), jobs.ADMISSION_STREAM_INGEST_SQL)
+    quarantined = spark.read.parquet(f"{scratch}/quarantine").count()
+    bad = duck(path).execute(
+        "SELECT count(*) FROM admission WHERE (priority IS NOT NULL AND rtrim(priority) NOT IN "
+        "('immediate', 'urgent', 'standard', 'non-urgent')) OR (hospital_name IS NOT NULL AND rtrim(hospital_name) "
+        "NOT IN (SELECT rtrim(hospital_name) FROM hospital))"
+    ).fetchone()[0]
+    assert quarantined == 2 * bad
