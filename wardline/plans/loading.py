@@ -12,6 +12,7 @@ of appending twice.
 from __future__ import annotations
 
 import hashlib
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -93,13 +94,17 @@ def batch_id(t: Tables, table: str) -> str:
 def _load_batch(
     spark: SparkSession, t: Tables, table: str, checked: DataFrame, columns: list[str], folder: str
 ) -> DataFrame:
-    """Write the checked batch once, then append accepted and quarantined rows from it."""
+    """Write the checked batch once, then append accepted and quarantined rows from it, side by side."""
     bid = batch_id(t, table)
     result = checked.select(*columns, "accepted", "reasons")
     append_batch(result, f"{folder}/checked", bid)
     written = spark.read.parquet(f"{folder}/checked").filter(F.col("batch_id") == bid).drop("batch_id")
-    append_batch(written.filter("accepted").select(*columns), f"{folder}/{table}", bid)
-    append_batch(written.filter(~F.col("accepted")), f"{folder}/{table}_quarantine", bid)
+    outputs = [
+        (written.filter("accepted").select(*columns), f"{folder}/{table}"),
+        (written.filter(~F.col("accepted")), f"{folder}/{table}_quarantine"),
+    ]
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        list(pool.map(lambda out: append_batch(out[0], out[1], bid), outputs))
     return written
 
 
