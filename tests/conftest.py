@@ -27,8 +27,8 @@ def data_dir(name: str) -> str:
 def spark():
     session = local_session(cores=4)
     # Tests use their own checkpoint folder only when the session names none.
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="wardline-test-"))
+    if not (session.conf.get("spark.checkpoint.dir", None) or session.sparkContext.getCheckpointDir()):
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="wardline-test-"))
     yield session
 
 

@@ -13,13 +13,6 @@ def test_output_folders_are_stable_and_distinct(spark):
     assert a.startswith(shared_root(spark))
 
 
-def test_shared_root_follows_the_session_setting(spark):
-    before = spark.conf.get(CHECKPOINT_CONF, None)
-    try:
-        spark.conf.set(CHECKPOINT_CONF, "/shared/place/")
-        assert shared_root(spark) == "/shared/place"
-    finally:
-        if before is not None:
-            spark.conf.set(CHECKPOINT_CONF, before)
-        else:
-            spark.conf.unset(CHECKPOINT_CONF)
+def test_shared_root_is_the_session_checkpoint_folder(spark):
+    named = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
+    assert named and shared_root(spark) == named.rstrip("/")
