@@ -41,8 +41,11 @@ def shared_root(spark: SparkSession) -> str:
 
     Jobs write their outputs, snapshots, quarantine tables and streaming
     checkpoints below it, so every executor and a restarted driver see them.
-    When the session names none, the SQL warehouse folder (the cluster's
-    table storage) is used instead; the setting itself is left untouched.
+    Configure ``spark.checkpoint.dir`` itself: a folder set only on the
+    SparkContext gets a per-application subfolder, so outputs and stream
+    checkpoints would not be found again by a restarted application.  When
+    the session names none, the SQL warehouse folder (the cluster's table
+    storage) is used instead; the setting itself is left untouched.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
     if not root:
