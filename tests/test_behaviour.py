@@ -208,3 +208,14 @@ def test_ingest_drops_repeats_arriving_in_later_files(spark, scratch):
         "NOT IN (SELECT rtrim(hospital_name) FROM hospital))"
     ).fetchone()[0]
     assert quarantined == 2 * bad
+
+
+def test_upsert_merges_every_micro_batch_of_a_split_feed(spark, scratch):
+    path = data_dir("odd")
+    feed = _split_feed(f"{path}/admission.parquet", 4)
+    got = spark_rows(merges.upsert_admissions(spark, path, feed_dir=feed, out_dir=scratch, files_per_batch=1))
+    assert got == sql_rows(duck(path), merges.UPSERT_ADMISSIONS_SQL)
+    # A late file re-delivers the whole feed; merging it changes nothing.
+    pq.write_table(pq.read_table(f"{path}/admission.parquet"), os.path.join(feed, "part-late.parquet"))
+    again = spark_rows(merges.upsert_admissions(spark, path, feed_dir=feed, out_dir=scratch, files_per_batch=1))
+    assert again == got

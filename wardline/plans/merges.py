@@ -1,7 +1,7 @@
 """Current-state tables kept by keyed merges.
 
-``upsert_admissions`` applies the admission feed, in batches of delivery
-years, to a current table with one row per (patient, admission date): the
+``upsert_admissions`` streams the admission feed and merges every
+micro-batch into a current table with one row per (patient, admission date): the
 most recently recorded version wins.  ``current_diagnoses`` reduces
 diagnosis records to the latest diagnosis per (patient, physician).  Both
 store their table partitioned so a batch rewrites only what it touches, and
@@ -17,13 +17,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.functions.expressions import month_start
-from wardline.operators.merge import asc_nulls_last, desc_time_nulls_last, merge_batch, merge_batches
+from wardline.operators.merge import asc_nulls_last, desc_time_nulls_last, merge_batch
+from wardline.sources.schema import stored_ddl
 from wardline.sources.store import job_folder
-from wardline.sources.tables import Tables
+from wardline.sources.tables import Tables, trim_text
+from wardline.streaming.feeds import read_feed, run_to_end
 
 ADMISSION_COLUMNS = ["patient_id", "admission_date", "priority", "hospital_name", "recorded_at"]
 DIAGNOSIS_COLUMNS = ["patient_id", "physician_id", "disease", "diagnosis_date", "prognosis"]
 DIAGNOSIS_BUCKETS = 32
+# Feed files merged per micro-batch.
+FEED_FILES_PER_BATCH = 64
 
 
 def _batch_tag(source: str, part) -> str:
@@ -40,40 +44,46 @@ def admission_ranking():
 
 
 def upsert_admissions(
-    spark: SparkSession, data, out_dir: str | None = None, batch_years: int = 3
+    spark: SparkSession,
+    data,
+    feed_dir: str | None = None,
+    out_dir: str | None = None,
+    files_per_batch: int = FEED_FILES_PER_BATCH,
 ) -> DataFrame:
     """Merge the admission feed into the current admissions table, latest recorded version winning.
 
-    The feed is applied in batches of ``batch_years`` delivery years, oldest
-    first; the current table is partitioned by admission month, so a batch
-    rewrites only the months it touches.  Any split gives the same table.
+    The feed is read as a stream (``feed_dir``, by default the admission
+    file of the input folder); every micro-batch is merged into the current
+    table in ``foreachBatch``.  The table is partitioned by admission month,
+    so a micro-batch rewrites only the months it touches.  The stream's
+    checkpoint records which files were merged; the commit log keyed by
+    micro-batch id makes a replayed micro-batch a no-op.  Any split of the
+    feed into micro-batches gives the same table.
     """
     t = Tables.of(spark, data)
     folder = job_folder(spark, "upsert_admissions", t, out_dir)
-    feed = t["admission"].select(*ADMISSION_COLUMNS)
-    years = sorted(
-        r[0] for r in t.raw("admission").select(F.year("recorded_at")).distinct().collect() if r[0] is not None
+    schema = stored_ddl("admission")
+    if feed_dir:
+        rows = read_feed(spark, feed_dir, files_per_batch=files_per_batch, schema=schema)
+    else:
+        rows = read_feed(spark, t.data_dir, "admission.parquet", files_per_batch=files_per_batch, schema=schema)
+    feed = trim_text(rows).select(*ADMISSION_COLUMNS).withColumn("month", month_start("admission_date"))
+    current, commits = f"{folder}/current", f"{folder}/commits"
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        merge_batch(
+            batch.sparkSession, current, batch, ["patient_id", "admission_date"],
+            admission_ranking(), "month", f"micro-batch-{batch_id}", commits,
+        )
+
+    query = (
+        feed.writeStream.foreachBatch(merge)
+        .option("checkpointLocation", f"{folder}/checkpoint")
+        .trigger(availableNow=True)
+        .start()
     )
-    step = max(1, int(batch_years))
-    firsts = sorted({y - (y - years[0]) % step for y in years}) if years else []
-
-    def batch(year: int) -> DataFrame:
-        start, end = f"{year}-01-01 00:00:00", f"{year + step}-01-01 00:00:00"
-        return feed.filter(
-            (F.col("recorded_at") >= F.to_timestamp(F.lit(start)))
-            & (F.col("recorded_at") < F.to_timestamp(F.lit(end)))
-        ).withColumn("month", month_start("admission_date"))
-
-    merge_batches(
-        spark,
-        f"{folder}/current",
-        ((_batch_tag(t.source, f"{year}+{step}"), batch(year)) for year in firsts),
-        ["patient_id", "admission_date"],
-        admission_ranking(),
-        "month",
-        f"{folder}/commits",
-    )
-    return spark.read.parquet(f"{folder}/current").select(*ADMISSION_COLUMNS)
+    run_to_end(query)
+    return spark.read.parquet(current).select(*ADMISSION_COLUMNS)
 
 
 UPSERT_ADMISSIONS_SQL = """
