@@ -92,3 +92,41 @@ def test_ge_all_agrees_with_sql(spark, left, right):
     rdf = spark.createDataFrame([(y,) for y in right], "y int")
     got = sorted((r[0] for r in ge_all(ldf, "x", rdf, "y").collect()), key=repr)
     assert got == want
+
+
+keys = st.integers(min_value=1, max_value=3)
+texts = st.one_of(st.none(), st.sampled_from(["a", "b", "B", "a "]))
+
+
+@settings(max_examples=10, deadline=None)
+@given(data=st.lists(st.tuples(keys, st.one_of(st.none(), st.integers(0, 3)), texts), max_size=8))
+def test_winner_matches_a_brute_force_choice(spark, data):
+    from pyspark.sql import functions as F
+
+    from wardline.operators.merge import asc_nulls_last, winner
+
+    df = spark.createDataFrame(data, "k int, n int, s string")
+    ranking = [F.col("n").isNull(), -F.coalesce(F.col("n"), F.lit(0)), *asc_nulls_last("s")]
+    got = sorted(tuple(r) for r in winner(df, ["k"], ranking).collect())
+
+    def order(row):
+        _, n, s = row
+        return (n is None, -(n or 0), s is None, s or "")
+
+    want = sorted(min((r for r in data if r[0] == k), key=order) for k in {r[0] for r in data})
+    assert got == want
+
+
+@settings(max_examples=10, deadline=None)
+@given(
+    pairs=st.lists(st.tuples(keys, st.one_of(st.none(), st.sampled_from("xyz"))), max_size=10),
+    panel=st.lists(st.sampled_from("xyz"), max_size=3),
+)
+def test_divide_matches_a_brute_force_division(spark, pairs, panel):
+    from wardline.operators.relational import divide
+
+    dividend = spark.createDataFrame(pairs, "k int, v string")
+    divisor = spark.createDataFrame([(p,) for p in panel], "v string")
+    got = sorted(r[0] for r in divide(dividend, ["k"], "v", divisor, "v").collect())
+    want = sorted(k for k in {p[0] for p in pairs} if set(panel) <= {v for kk, v in pairs if kk == k})
+    assert got == want
