@@ -62,7 +62,7 @@ def top_k_per_group(
 ) -> DataFrame:
     """The first ``k`` rows of every group in ``order``, numbered from 1.
 
-    Meant for groups whose size is bounded by a reference table (drugs of a
+    Meant for groups whose size is bounded by a lookup table (drugs of a
     category and the like); the window sorts each group within one task.
     """
     w = Window.partitionBy(*by).orderBy(*order)
@@ -92,7 +92,7 @@ def divide(
 
 
 # Largest table a job broadcasts on its own authority: a few hundred
-# megabytes of narrow reference rows at most.
+# megabytes of narrow lookup rows at most.
 BROADCAST_ROW_LIMIT = 2_000_000
 
 

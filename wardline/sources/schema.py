@@ -2,7 +2,7 @@
 
 Each table has a spec: its columns with declared types, text length limits
 and NOT NULL flags, its declared key, and whether its size is fixed (a small
-reference table that is safe to broadcast).  Foreign keys and value domains
+lookup table that is safe to broadcast).  Foreign keys and value domains
 are listed once here and drive the integrity jobs, the cascading deletes and
 the validated loads.
 """
