@@ -34,7 +34,7 @@ ORDER BY annual_budget DESC
 def departments_in_all_hospitals(spark: SparkSession, data) -> DataFrame:
     """Department names with as many department rows as there are hospitals.
 
-    Relational division by count, as the network's script states it: a name
+    Relational division by count, as the standard report defines it: a name
     counts once per department row, including rows naming an unknown hospital.
     """
     t = Tables.of(spark, data)
