@@ -69,26 +69,35 @@ def top_k_per_group(
     return df.withColumn(position, F.row_number().over(w)).filter(F.col(position) <= int(k))
 
 
-def divide(
-    dividend: DataFrame, key: Sequence[str], value: str, divisor: DataFrame, divisor_value: str
-) -> DataFrame:
+def divide(dividend: DataFrame, key: Sequence[str], value: str, divisor, divisor_value: str | None = None) -> DataFrame:
     """Relational division: the ``key`` values of ``dividend`` paired with every divisor value.
 
-    Keys whose distinct matching values number as many as the distinct
-    divisor values.  An empty divisor returns every key.
+    ``divisor`` is a list of values or a DataFrame whose ``divisor_value``
+    column holds them.  A key qualifies when its distinct matching values
+    number as many as the distinct divisor values; an empty divisor returns
+    every key.  A list becomes an ``isin`` filter; a DataFrame divisor is
+    broadcast after its size is checked, so the (key, value) pairs are never
+    shuffled by value, where a popular value would gather in one task.
     """
     key = list(key)
-    wanted = divisor.select(F.col(divisor_value).alias(value)).dropna().distinct()
-    pairs = dividend.select(*key, value).dropna(subset=[value]).distinct()
-    matched = pairs.join(wanted, on=value, how="left_semi")
-    need = row_count(wanted)
-    counts = matched.groupBy(*key).agg(F.count(F.lit(1)).alias("_matched"))
     everyone = dividend.select(*key).distinct()
-    return (
-        everyone.join(counts, on=key, how="left")
-        .filter(F.coalesce(F.col("_matched"), F.lit(0)) == need)
-        .select(*key)
-    )
+    if isinstance(divisor, DataFrame):
+        wanted = divisor.select(F.col(divisor_value).alias(value)).dropna().distinct()
+        pairs = dividend.select(*key, value).join(bounded_broadcast(wanted), value, "left_semi")
+        need = row_count(wanted)
+    else:
+        values = list(dict.fromkeys(v for v in divisor if v is not None))
+        if not values:
+            return everyone
+        pairs = dividend.select(*key, value).filter(F.col(value).isin(*values))
+        need = F.lit(len(values))
+    counts = pairs.distinct().groupBy(*key).agg(F.count(F.lit(1)).alias("_matched"))
+    if isinstance(divisor, DataFrame):
+        # The divisor may turn out empty, and then every key qualifies.
+        counts = everyone.join(counts, on=key, how="left").select(
+            *key, F.coalesce(F.col("_matched"), F.lit(0)).alias("_matched")
+        )
+    return counts.filter(F.col("_matched") == need).select(*key)
 
 
 # Largest table a job broadcasts on its own authority: a few hundred
