@@ -27,6 +27,12 @@ from wardline.sources.store import job_folder, replace_table
 from wardline.sources.tables import Tables
 
 
+def _rows(spark: SparkSession, rows: list[dict]) -> DataFrame:
+    """A small literal table built on the JVM side, so Spark knows it is tiny."""
+    structs = [F.struct(*[F.lit(v).alias(k) for k, v in r.items()]) for r in rows]
+    return spark.range(1).select(F.inline(F.array(*structs)))
+
+
 def _union(frames: list[DataFrame]) -> DataFrame:
     out = frames[0]
     for f in frames[1:]:
@@ -84,7 +90,7 @@ def check_primary_key(spark: SparkSession, data, out_dir: str | None = None) ->
     counts = written.groupBy("table_name").agg(
         F.count_distinct("key").alias("duplicated_keys"), F.count(F.lit(1)).alias("rows_in_duplicates")
     )
-    names = spark.createDataFrame([(name,) for name, _, _ in tables], "table_name string")
+    names = _rows(spark, [{"table_name": name} for name, _, _ in tables])
     return names.join(counts, "table_name", "left").select(
         "table_name",
         F.coalesce(F.col("duplicated_keys"), F.lit(0)).alias("duplicated_keys"),
@@ -130,9 +136,12 @@ def check_foreign_key(spark: SparkSession, data, out_dir: str | None = None) ->
     written = replace_table(detail, f"{folder}/detail")
     edge = ["child_table", "child_columns", "parent_table"]
     counts = written.groupBy(*edge).agg(F.count(F.lit(1)).alias("orphan_rows"))
-    edges = spark.createDataFrame(
-        [(fk.child, ",".join(fk.child_columns), fk.parent) for fk in FOREIGN_KEYS],
-        "child_table string, child_columns string, parent_table string",
+    edges = _rows(
+        spark,
+        [
+            {"child_table": fk.child, "child_columns": ",".join(fk.child_columns), "parent_table": fk.parent}
+            for fk in FOREIGN_KEYS
+        ],
     )
     return edges.join(counts, edge, "left").select(
         *edge, F.coalesce(F.col("orphan_rows"), F.lit(0)).alias("orphan_rows")
