@@ -211,8 +211,9 @@ def check_participation(spark: SparkSession, data) -> DataFrame:
 def integrity_audit(spark: SparkSession, data, out_dir: str | None = None) -> DataFrame:
     """Every declared rule over every table, written as one violation report.
 
-    Columns: check (not_null, primary_key, domain, foreign_key, length,
-    participation), table_name, subject (column, key, edge or rule), and
+    Columns: check (not_null, primary_key, domain, foreign_key, types for
+    lengths and dates, participation), table_name, subject (column, key,
+    edge or rule), and
     violations, the number of offending rows or values.
     """
     t = Tables.of(spark, data)
@@ -244,7 +245,7 @@ def integrity_audit(spark: SparkSession, data, out_dir: str | None = None) -> Da
                 orphan_counts(spark, t), "foreign_key", "child_table",
                 F.concat_ws("->", "child_columns", "parent_table"), "orphan_rows",
             ),
-            shape(check_types(spark, t), "length", "table_name", F.col("column_name"), "violations"),
+            shape(check_types(spark, t), "types", "table_name", F.col("column_name"), "violations"),
             shape(check_participation(spark, t), "participation", "parent_table", F.col("rule"), "missing"),
         ]
     )
