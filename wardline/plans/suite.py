@@ -48,7 +48,7 @@ def report_suite_run(spark: SparkSession, data, out_dir: str | None = None, para
     """
     t = Tables.of(spark, data)
     folder = job_folder(spark, "report_suite_run", t, out_dir)
-    for name in t:
+    for name in t.names():
         t.clean(name)  # read every table once, before the threads share them
     with ThreadPoolExecutor(max_workers=max(1, int(parallel))) as pool:
         done = pool.map(lambda item: replace_table(item[1](spark, t), f"{folder}/{item[0]}"), REPORTS.items())

@@ -121,6 +121,12 @@ class Tables(Mapping):
             self._clean[name] = trim_text(self.raw(name))
         return self._clean[name]
 
+    def names(self) -> list[str]:
+        """The tables this ``Tables`` can give: all for a folder, the given ones for frames."""
+        if self.data_dir:
+            return list(TABLES)
+        return [n for n in TABLES if n in self._frames]
+
     def __getitem__(self, name: str) -> DataFrame:
         return self.clean(name)
 
