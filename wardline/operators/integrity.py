@@ -33,7 +33,10 @@ def null_counts(df: DataFrame, table: str, columns: Sequence[str]) -> DataFrame:
         return df.sparkSession.createDataFrame([], "table_name string, column_name string, null_rows bigint")
     sums = df.agg(*[F.count(F.when(F.col(c).isNull(), 1)).alias(f"c{i}") for i, c in enumerate(columns)])
     pairs = F.array(
-        *[F.struct(F.lit(c).alias("column_name"), F.col(f"c{i}").alias("null_rows")) for i, c in enumerate(columns)]
+        *[
+            F.struct(F.lit(c).alias("column_name"), F.col(f"c{i}").alias("null_rows"))
+            for i, c in enumerate(columns)
+        ]
     )
     return sums.select(F.inline(pairs)).select(F.lit(table).alias("table_name"), "column_name", "null_rows")
 

@@ -69,7 +69,9 @@ def top_k_per_group(
     return df.withColumn(position, F.row_number().over(w)).filter(F.col(position) <= int(k))
 
 
-def divide(dividend: DataFrame, key: Sequence[str], value: str, divisor, divisor_value: str | None = None) -> DataFrame:
+def divide(
+    dividend: DataFrame, key: Sequence[str], value: str, divisor, divisor_value: str | None = None
+) -> DataFrame:
     """Relational division: the ``key`` values of ``dividend`` paired with every divisor value.
 
     ``divisor`` is a list of values or a DataFrame whose ``divisor_value``

@@ -146,7 +146,7 @@ def _prognosis_under_caseload(t: Tables, prognosis: str, keep_load) -> DataFrame
 
 
 def poor_prognosis_low_caseload(spark: SparkSession, data, prognosis="poor", below=3) -> DataFrame:
-    """Distinct (patient, prognosis, nurse) for patients with ``prognosis`` whose nurse has < ``below`` patients."""
+    """Distinct (patient, prognosis, nurse) with ``prognosis``, whose nurse has fewer than ``below`` patients."""
     t = Tables.of(spark, data)
     return _prognosis_under_caseload(t, prognosis, lambda n: n < below)
 
@@ -160,7 +160,7 @@ WHERE rtrim(d.prognosis) = 'poor' AND pa.nurse_id IN (SELECT nurse_id FROM load
 
 
 def poor_prognosis_up_to_caseload(spark: SparkSession, data, prognosis="poor", at_most=3) -> DataFrame:
-    """Distinct (patient, prognosis, nurse) for patients with ``prognosis`` whose nurse has <= ``at_most`` patients."""
+    """Distinct (patient, prognosis, nurse) with ``prognosis``, whose nurse has at most ``at_most`` patients."""
     t = Tables.of(spark, data)
     return _prognosis_under_caseload(t, prognosis, lambda n: n <= at_most)
 
