@@ -1,0 +1,21 @@
+"""Intermediate tables in the cluster's shared folder."""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame
+
+from wardline.session import shared_root
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` below the shared folder and read it back.
+
+    The table cuts the lineage: whatever uses it, and however often, reads
+    files that survive a lost executor instead of computing ``df`` again.
+    Every call writes a new folder.
+    """
+    path = f"{shared_root(df.sparkSession)}/wardline-llm/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
