@@ -70,8 +70,14 @@ def source_targets(
     )
 
 
+def document_sizes(docs: DataFrame) -> DataFrame:
+    """``(doc_id, source, size)``: the number of words in each text, 0 for null."""
+    size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
+    return docs.select("doc_id", "source", size.alias("size"))
+
+
 def mix_sources(docs: DataFrame, seed: int = SEED, **shares) -> DataFrame:
-    """How many words the mix takes of every row of ``docs(doc_id, source, text, weight)``.
+    """How many words the mix takes of every row of ``docs(doc_id, source, size, weight)``.
 
     Returns ``doc_id, size, source_size, target, taken``; ``taken / size`` is how
     often the document is used.  ``shares`` goes to ``source_targets``.  The
@@ -79,15 +85,15 @@ def mix_sources(docs: DataFrame, seed: int = SEED, **shares) -> DataFrame:
 
     To find the edge without sorting a source in one task, sizes are first
     summed by source and step of key order; only the documents of the one step
-    that holds the edge are put in order.  Null texts have size 0, null sources
-    form a source, a null weight or one not above zero counts as 1, and a rerun
-    takes the same documents.
+    that holds the edge are put in order.  Null sources form a source, a null
+    weight or one not above zero counts as 1, and a rerun takes the same
+    documents.
     """
     weight = F.when(F.col("weight") > 0, F.col("weight").cast("double")).otherwise(1.0)
     rows = docs.select(
         "doc_id",
         "source",
-        F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
+        "size",
         key_place("doc_id", weight, seed).alias("place"),
     )
     rows = stored(rows.withColumn("step", F.floor(F.col("place") * STEPS).cast("int")), "sizes")
@@ -129,14 +135,14 @@ def mix_sources(docs: DataFrame, seed: int = SEED, **shares) -> DataFrame:
     )
 
 
-def weighted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``docs`` with a quality weight: from its label where it has one."""
+def weighted(sizes: DataFrame, labels: DataFrame) -> DataFrame:
+    """``sizes`` with each document's quality weight: from its label where it has one."""
     marks = labels.groupBy("doc_id").agg(F.min("quality").alias("mark"))
     weight = F.when(F.col("mark") == 1, GOOD).when(F.col("mark") == 0, BAD).otherwise(UNKNOWN)
-    return docs.select("doc_id", "source", "text").join(marks, "doc_id", "left").withColumn("weight", weight).drop("mark")
+    return sizes.join(marks, "doc_id", "left").withColumn("weight", weight).drop("mark")
 
 
 def mixed_sources(spark: SparkSession, data: str) -> DataFrame:
     """Mix all documents: sources weigh 5, 2, 1 in turn and share 1.5 times all words, each used twice at most."""
     docs, labels = (spark.read.parquet(f"{data}/{name}.parquet") for name in ("documents", "labels"))
-    return mix_sources(weighted_documents(docs, labels))
+    return mix_sources(weighted(document_sizes(docs), labels))

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -36,6 +36,18 @@ def in_fold(doc_id: str, fold: int) -> Column:
     return F.crc32(F.col(doc_id).cast("string").cast("binary")) % 5 == fold
 
 
+def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, held_out: int) -> DataFrame:
+    """``(text, label)`` of the labelled documents outside the held-out fold."""
+    known = labels.filter(~in_fold("doc_id", held_out) & F.col(label).isNotNull())
+    known = known.groupBy("doc_id").agg(F.min(label).alias(label))
+    return docs.select("doc_id", "text").join(known, "doc_id").select("text", label)
+
+
+def plain(text: str) -> Column:
+    """The text in lower case with punctuation blanked, so that neither hides a copy."""
+    return F.regexp_replace(F.lower(text), r"\p{Punct}+", " ").alias(text)
+
+
 def runs(batch: pa.RecordBatch, column: str, size: int = RUN_BYTES) -> Iterator[pa.RecordBatch]:
     """Split a batch into consecutive batches with about ``size`` bytes of text, one row at least."""
     if not batch.num_rows:
