@@ -36,7 +36,7 @@ def components(links: DataFrame) -> DataFrame:
         joined.append(chosen)
         left = chosen.select(F.col("node").alias("a"), F.col("to").alias("_a"))
         right = chosen.select(F.col("node").alias("b"), F.col("to").alias("_b"))
-        moved = links.join(left, "a").select("_a", "b").filter("_a <> b").join(right, "b").filter("_a <> _b")
+        moved = links.join(left, "a").join(right, "b").filter("_a <> _b")
         links = stored(
             moved.select(F.least("_a", "_b").alias("a"), F.greatest("_a", "_b").alias("b")).distinct(), "links"
         )
