@@ -130,7 +130,9 @@ def train(texts: pa.Array, good: np.ndarray, passes: int = PASSES) -> LineField:
 
     A weak prior pulls all weights to zero.
     """
-    features, _, first = line_features(texts)
+    parts = [line_features(r.column(0)) for r in runs(pa.RecordBatch.from_arrays([texts], ["text"]), "text")]
+    features = np.concatenate([p[0] for p in parts])
+    first = np.concatenate([[0], np.cumsum(np.concatenate([np.diff(p[2]) for p in parts]))])
     centre, scale = features.mean(0), features.std(0) + 1e-3
     centre[-1], scale[-1] = 0, 1
     rows = (features - centre) / scale
@@ -158,7 +160,7 @@ def fit_quality(texts: DataFrame, most: int = TRAINING_TEXTS) -> LineField:
     texts = texts.filter("quality in (0, 1)")
     share = min(1.0, most / max(texts.count(), 1))
     place = F.shiftrightunsigned(F.xxhash64("text"), 11) / F.lit(float(2**53))
-    rows = texts.filter(place <= share).orderBy(F.xxhash64("text"), "quality").toPandas()
+    rows = texts.filter(place <= share).toPandas()
     if rows.empty:
         width = line_features(pa.array([""]))[0].shape[1]
         return LineField(np.zeros(width), np.ones(width), np.zeros(width), np.zeros((2, 2)))

@@ -89,6 +89,22 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(33))
 
 
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, sums: np.ndarray | None = None) -> np.ndarray:
+    """A 64-bit hash of each ``data[start:end]``, equal for equal bytes wherever they stand.
+
+    ``sums`` takes what ``running_sums(data)`` returned, where spans of one
+    buffer are hashed several times.
+    """
+    sums = running_sums(data) if sums is None else sums
+    return mix((sums[ends] - sums[starts]) * _power(len(data) + 1)[1][starts] + (ends - starts).astype(np.uint64))
+
+
+def running_sums(data: np.ndarray) -> np.ndarray:
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_BYTE_VALUES[data] * _power(len(data) + 1)[0][: len(data)], out=sums[1:])
+    return sums
+
+
 @dataclass
 class Words:
     """All words of some texts: where each starts and ends in ``data``, and its text's number."""
@@ -123,10 +139,7 @@ class Words:
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of every word; equal words have equal hashes wherever they stand."""
-        up, down = _power(len(self.data) + 1)
-        sums = np.zeros(len(self.data) + 1, np.uint64)
-        np.cumsum(_BYTE_VALUES[self.data] * up[: len(self.data)], out=sums[1:])
-        return mix((sums[self.ends] - sums[self.starts]) * down[self.starts] + (self.ends - self.starts).astype(np.uint64))
+        return span_hashes(self.data, self.starts, self.ends)
 
     def joined(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The words with one blank after each, and the new starts and ends."""
