@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.llm.store import stored
-from wardline.llm.text import Words, in_fold, mix, runs
+from wardline.llm.text import RUN_BYTES, Words, in_fold, mix, runs
 
 # Bytes in the longest context.
 DEPTH = 6
@@ -248,7 +248,7 @@ def score_documents(docs: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(a) for a in arrays], ["block", "word", "key", "count"])
 
         for batch in batches:
-            for run in runs(batch, "text"):
+            for run in runs(batch, "text", RUN_BYTES // 2):
                 blocks = run.column("block").to_numpy()
                 cuts = np.flatnonzero(np.diff(blocks)) + 1
                 for a, b in zip([0, *cuts], [*cuts, len(blocks)]):
@@ -289,7 +289,7 @@ def score_documents(docs: DataFrame) -> DataFrame:
         end_count = _look_up(*known, np.array([END]))[0]
         out = []
         for batch in left.combine_chunks().to_batches():
-            for run in runs(batch, "text"):
+            for run in runs(batch, "text", RUN_BYTES // 2):
                 words = Words.of(run.column("text"))
                 heads, found, once, inverse = distinct_words(words)
                 count = _look_up(*known, found)
