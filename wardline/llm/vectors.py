@@ -26,7 +26,7 @@ from wardline.llm.store import stored
 COSINE = 0.9
 BLOCK_DIMENSIONS = 16
 # Vectors that live in a cell, about, and in the part of a cell that one task takes.
-CELL_VECTORS, PART_VECTORS = 16_384, 2_048
+CELL_VECTORS, PART_VECTORS = 16_384, 8_192
 # Vectors from which the grid's cuts are taken, at most.
 SAMPLE = 10_000
 TILE = 512
