@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.conftest import data_dir, duck, spark_rows, sql_rows
 from wardline import Tables
-from wardline.operators.merge import merge_batch
+from wardline.operators.merge import merge_batch, read_merged
 from wardline.plans import approximate, deletes, loading, merges, suite
 from wardline.plans.merges import ADMISSION_COLUMNS, admission_ranking
 from wardline.streaming import jobs
@@ -88,11 +88,10 @@ def test_upsert_is_the_same_for_any_batch_split_and_replay(spark, scratch):
     other = tempfile.mkdtemp(prefix="upsert-split-")
     feed = Tables(spark, path)["admission"].select(*ADMISSION_COLUMNS).withColumn(
         "month", F.trunc("admission_date", "month"))
-    for i, part in enumerate([feed.filter(F.col("patient_id") % 3 == k) for k in (2, 0, 1)]):
-        for replay in range(2):
-            merge_batch(spark, f"{other}/current", part, ["patient_id", "admission_date"],
-                        admission_ranking(), "month", f"b{i}", f"{other}/commits")
-    assert spark_rows(spark.read.parquet(f"{other}/current").select(*ADMISSION_COLUMNS)) == whole
+    for part in [feed.filter(F.col("patient_id") % 3 == k) for k in (2, 0, 1)]:
+        for _replay in range(2):
+            merge_batch(spark, other, part, ["patient_id", "admission_date"], admission_ranking(), "month")
+    assert spark_rows(read_merged(spark, other, feed, "month").select(*ADMISSION_COLUMNS)) == whole
 
 
 def _split_feed(table_path: str, pieces: int) -> str:

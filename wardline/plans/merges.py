@@ -5,23 +5,19 @@ micro-batch into a current table with one row per (patient, admission date): the
 most recently recorded version wins.  ``current_diagnoses`` reduces
 diagnosis records to the latest diagnosis per (patient, physician).  Both
 store their table partitioned so a batch rewrites only what it touches, and
-both keep a commit log so a restarted run resumes without applying a batch
-twice; applying a batch again would change nothing anyway.
+both survive a stop at any point: applying a batch again changes nothing.
 """
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.functions.expressions import month_start
-from wardline.operators.merge import asc_nulls_last, desc_time_nulls_last, merge_batch
-from wardline.sources.schema import stored_ddl
-from wardline.sources.store import job_folder
+from wardline.operators.merge import asc_nulls_last, desc_time_nulls_last, merge_batch, read_merged
+from wardline.sources.store import job_folder, table_generation
 from wardline.sources.tables import Tables, trim_text
-from wardline.streaming.feeds import read_feed, run_to_end
+from wardline.streaming.feeds import open_feed, run_to_end
 
 ADMISSION_COLUMNS = ["patient_id", "admission_date", "priority", "hospital_name", "recorded_at"]
 DIAGNOSIS_COLUMNS = ["patient_id", "physician_id", "disease", "diagnosis_date", "prognosis"]
@@ -30,10 +26,6 @@ DIAGNOSIS_BUCKETS = 32
 FEED_FILES_PER_BATCH = 64
 
 
-def _batch_tag(source: str, part) -> str:
-    return hashlib.sha1(f"{source}/{part}".encode("utf-8")).hexdigest()[:16]
-
-
 def admission_ranking():
     """Latest recorded_at first, then the smallest priority, then the smallest hospital, nulls last."""
     return [
@@ -52,28 +44,22 @@ def upsert_admissions(
 ) -> DataFrame:
     """Merge the admission feed into the current admissions table, latest recorded version winning.
 
-    The feed is read as a stream (``feed_dir``, by default the admission
-    file of the input folder); every micro-batch is merged into the current
+    The feed is read as a stream (``feed_dir``, by default the stored
+    admission table); every micro-batch is merged into the current
     table in ``foreachBatch``.  The table is partitioned by admission month,
-    so a micro-batch rewrites only the months it touches.  The stream's
-    checkpoint records which files were merged; the commit log keyed by
-    micro-batch id makes a replayed micro-batch a no-op.  Any split of the
-    feed into micro-batches gives the same table.
+    so a micro-batch reads and rewrites only the months it touches.  The
+    stream's checkpoint records which files were merged.  Any split of the feed
+    into micro-batches, and any replay of one, gives the same table.
     """
     t = Tables.of(spark, data)
     folder = job_folder(spark, "upsert_admissions", t, out_dir)
-    schema = stored_ddl("admission")
-    if feed_dir:
-        rows = read_feed(spark, feed_dir, files_per_batch=files_per_batch, schema=schema)
-    else:
-        rows = read_feed(spark, t.data_dir, "admission.parquet", files_per_batch=files_per_batch, schema=schema)
+    rows, folder = open_feed(spark, t, "admission", feed_dir, folder, files_per_batch)
     feed = trim_text(rows).select(*ADMISSION_COLUMNS).withColumn("month", month_start("admission_date"))
-    current, commits = f"{folder}/current", f"{folder}/commits"
+    current = f"{folder}/current"
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         merge_batch(
-            batch.sparkSession, current, batch, ["patient_id", "admission_date"],
-            admission_ranking(), "month", f"micro-batch-{batch_id}", commits,
+            batch.sparkSession, current, batch, ["patient_id", "admission_date"], admission_ranking(), "month"
         )
 
     query = (
@@ -83,7 +69,7 @@ def upsert_admissions(
         .start()
     )
     run_to_end(query)
-    return spark.read.parquet(current).select(*ADMISSION_COLUMNS)
+    return read_merged(spark, current, feed, "month").select(*ADMISSION_COLUMNS)
 
 
 UPSERT_ADMISSIONS_SQL = """
@@ -108,24 +94,20 @@ def current_diagnoses(spark: SparkSession, data, out_dir: str | None = None) ->
     """Reduce diagnosis records to the latest diagnosis per (patient, physician), merged into a stored table.
 
     Latest date wins (a missing date counts as earliest); ties go to the
-    smallest disease, then the smallest prognosis, nulls last.
+    smallest disease, then the smallest prognosis, nulls last.  Rows added to
+    the stored table are merged; once some of its files are replaced, the
+    current table is built afresh.
     """
     t = Tables.of(spark, data)
     folder = job_folder(spark, "current_diagnoses", t, out_dir)
     batch = t["diagnosis"].select(*DIAGNOSIS_COLUMNS).withColumn(
         "bucket", F.pmod(F.xxhash64("patient_id"), F.lit(DIAGNOSIS_BUCKETS)).cast("int")
     )
-    merge_batch(
-        spark,
-        f"{folder}/current",
-        batch,
-        ["patient_id", "physician_id"],
-        diagnosis_ranking(),
-        "bucket",
-        _batch_tag(t.source, "diagnosis"),
-        f"{folder}/commits",
-    )
-    return spark.read.parquet(f"{folder}/current").select(*DIAGNOSIS_COLUMNS)
+    if t.data_dir:
+        folder = f"{folder}/generation-{table_generation(spark, t.path('diagnosis'), f'{folder}/files')}"
+    current = f"{folder}/current"
+    merge_batch(spark, current, batch, ["patient_id", "physician_id"], diagnosis_ranking(), "bucket")
+    return read_merged(spark, current, batch, "bucket").select(*DIAGNOSIS_COLUMNS)
 
 
 CURRENT_DIAGNOSES_SQL = """

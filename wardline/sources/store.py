@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wardline.session import output_dir
 
@@ -21,20 +23,47 @@ def replace_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def append_batch(df: DataFrame, path: str, batch_id: str) -> None:
-    """Add ``df`` to the table at ``path`` as batch ``batch_id``; writing the same batch again replaces it.
+def read_or_empty(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
+    """The Parquet table at ``path`` under ``schema``; no rows when nothing was written there yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
 
-    The batch lands in its own partition and only that partition is
-    overwritten, so a rerun after a failure never appends a row twice.
+
+def append_batch(df: DataFrame, path: str, batch_id: str) -> DataFrame:
+    """Add ``df`` to the table at ``path`` as batch ``batch_id`` and read the batch back.
+
+    The batch has its own partition folder, which is replaced as a whole, also
+    by a batch without rows.  A rerun thus neither appends a row twice nor
+    leaves an old one behind.
     """
-    (
-        df.withColumn("batch_id", F.lit(batch_id))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id")
-        .parquet(path)
-    )
+    return replace_table(df, f"{path}/batch_id={batch_id}")
+
 
+def table_generation(spark: SparkSession, table_path: str, log_path: str) -> int:
+    """How often files of a stored table were replaced or removed since the first call.
+
+    ``log_path`` keeps the files seen so far with their size and time of
+    change.  New files leave the generation as it is: a job can add them to
+    what it has.  A file that changed or went makes the next generation, for
+    which a job must start afresh.
+    """
+    version = ["path", "modificationTime", "length"]
+    now = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(table_path).select(*version)
+    log = read_or_empty(
+        spark, log_path, "path string, modificationTime timestamp, length bigint, generation int"
+    )
+    last = log.agg(F.max("generation")).first()[0] or 0
+    seen = log.filter(F.col("generation") == last)
+    if not seen.join(now, version, "left_anti").isEmpty():
+        last += 1
+        seen = seen.limit(0)
+    added = now.join(seen, version, "left_anti").withColumn("generation", F.lit(last))
+    added.coalesce(1).write.mode("append").parquet(log_path)
+    return last
 
 
 def replace_tables(frames: dict[str, DataFrame], folder: str, parallel: int = 4) -> dict[str, DataFrame]:

@@ -10,6 +10,7 @@ not use and pushes its filters into the Parquet scan.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -75,6 +76,7 @@ class Tables(Mapping):
         self.spark = spark
         self.data_dir = data_dir.rstrip("/") if data_dir else None
         self._frames = dict(frames or {})
+        self._frames_name = f"frames-{uuid.uuid4().hex}"
         self._raw: dict[str, DataFrame] = {}
         self._clean: dict[str, DataFrame] = {}
 
@@ -88,7 +90,7 @@ class Tables(Mapping):
     @property
     def source(self) -> str:
         """A name for the input, used to key output folders."""
-        return self.data_dir or f"frames-{id(self)}"
+        return self.data_dir or self._frames_name
 
     def path(self, name: str) -> str:
         if not self.data_dir:
