@@ -5,17 +5,17 @@ write; Parquet enforces none of them.  These operators find violations in
 bulk instead.  Each takes DataFrames (already trimmed where text matters)
 and returns a lazy DataFrame of violations or counts.
 
-Scale notes: key checks aggregate before anything else (a hot key collapses
-map-side into one row per task); foreign-key checks reduce the child to its
-distinct key values with counts before the anti-join, so a parent key
-referenced by a third of all rows is one row in the join.
+Scale notes: key and foreign-key checks read the key columns alone and count
+rows per key before anything else, so a key that a third of all rows carry is
+one row in what follows.  Whole rows are fetched afterwards, by the few keys
+found (``key_text`` names them), and need no shuffle while those are few.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -26,27 +26,38 @@ def phone_entries(person: DataFrame) -> DataFrame:
     )
 
 
-def null_counts(df: DataFrame, table: str, columns: Sequence[str]) -> DataFrame:
-    """(table_name, column_name, null_rows) for each column, in one scan."""
-    columns = list(columns)
-    if not columns:
-        return df.sparkSession.createDataFrame([], "table_name string, column_name string, null_rows bigint")
-    sums = df.agg(*[F.count(F.when(F.col(c).isNull(), 1)).alias(f"c{i}") for i, c in enumerate(columns)])
-    pairs = F.array(
+def count_rules(df: DataFrame, table: str, rules: Sequence[tuple[str, str, Column]]) -> DataFrame:
+    """(check, table_name, column_name, violations) of every rule ``(check, column, condition)``, in one scan.
+
+    ``violations`` is the number of rows for which the condition holds.
+    """
+    sums = df.agg(*[F.count(F.when(broken, 1)).alias(f"c{i}") for i, (_, _, broken) in enumerate(rules)])
+    counted = F.array(
         *[
-            F.struct(F.lit(c).alias("column_name"), F.col(f"c{i}").alias("null_rows"))
-            for i, c in enumerate(columns)
+            F.struct(
+                F.lit(check).alias("check"),
+                F.lit(table).alias("table_name"),
+                F.lit(column).alias("column_name"),
+                F.col(f"c{i}").alias("violations"),
+            )
+            for i, (check, column, _) in enumerate(rules)
         ]
     )
-    return sums.select(F.inline(pairs)).select(F.lit(table).alias("table_name"), "column_name", "null_rows")
+    return sums.select(F.inline(counted))
+
+
+def key_text(columns: Sequence[str]) -> Column:
+    """A key as one JSON text, by which keys of different tables fit one column.
+
+    A key with a null part has a text that no complete key has.
+    """
+    return F.to_json(F.struct(*columns))
 
 
 def repeated_keys(df: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Rows of ``df`` whose ``key`` (all parts non-null) occurs on more than one row."""
+    """The ``key`` values (all parts non-null) on more than one row, with their number of ``rows``."""
     key = list(key)
-    present = df.dropna(subset=key)
-    dup = present.groupBy(*key).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1).select(*key)
-    return present.join(dup, on=key, how="left_semi")
+    return df.dropna(subset=key).groupBy(*key).agg(F.count(F.lit(1)).alias("rows")).filter("rows > 1")
 
 
 def domain_violations(values: DataFrame, table: str, column: str, allowed: Sequence[str]) -> DataFrame:
@@ -60,41 +71,22 @@ def domain_violations(values: DataFrame, table: str, column: str, allowed: Seque
     )
 
 
-def orphans(
+def orphan_keys(
     child: DataFrame, child_columns: Sequence[str], parent: DataFrame, parent_columns: Sequence[str]
 ) -> DataFrame:
-    """Child rows whose key (all parts non-null) matches no parent row."""
-    child_columns, parent_columns = list(child_columns), list(parent_columns)
+    """Key values of ``child`` (all parts non-null) that match no parent row, with their number of ``rows``."""
+    child_columns = list(child_columns)
+    present = child.dropna(subset=child_columns).groupBy(*child_columns).agg(F.count(F.lit(1)).alias("rows"))
     keys = parent.select(*[F.col(p).alias(c) for p, c in zip(parent_columns, child_columns)]).distinct()
-    return child.dropna(subset=child_columns).join(keys, on=child_columns, how="left_anti")
+    return present.join(keys, on=child_columns, how="left_anti")
 
 
 def orphan_count(
     child: DataFrame, child_columns: Sequence[str], parent: DataFrame, parent_columns: Sequence[str]
 ) -> DataFrame:
-    """One row, ``orphan_rows``: the number of orphan child rows.
-
-    The child is reduced to its distinct keys with row counts first, so the
-    anti-join sees each key once however many rows carry it.
-    """
-    child_columns = list(child_columns)
-    per_key = child.dropna(subset=child_columns).groupBy(*child_columns).agg(F.count(F.lit(1)).alias("_rows"))
-    missing = orphans(per_key, child_columns, parent, parent_columns)
-    return missing.select(F.coalesce(F.sum("_rows"), F.lit(0)).cast("bigint").alias("orphan_rows"))
-
-
-def length_violations(df: DataFrame, table: str, limits: dict[str, int]) -> DataFrame:
-    """(table_name, column_name, violations) for text longer than its limit, in characters."""
-    if not limits:
-        return df.sparkSession.createDataFrame([], "table_name string, column_name string, violations bigint")
-    names = list(limits)
-    sums = df.agg(
-        *[F.count(F.when(F.char_length(F.col(c)) > limits[c], 1)).alias(f"c{i}") for i, c in enumerate(names)]
-    )
-    pairs = F.array(
-        *[F.struct(F.lit(c).alias("column_name"), F.col(f"c{i}").alias("violations")) for i, c in enumerate(names)]
-    )
-    return sums.select(F.inline(pairs)).select(F.lit(table).alias("table_name"), "column_name", "violations")
+    """One row, ``orphan_rows``: the number of orphan child rows."""
+    missing = orphan_keys(child, child_columns, parent, parent_columns)
+    return missing.select(F.coalesce(F.sum("rows"), F.lit(0)).cast("bigint").alias("orphan_rows"))
 
 
 def missing_children(

@@ -1,9 +1,9 @@
 """Integrity jobs: every declared rule of the model checked over all tables.
 
 Each check returns a small report DataFrame.  Checks that promise detail
-(repeated keys, orphan rows) write the offending rows of all tables as one
-detail table below the job's output folder first, in one job, and derive
-the report from what they wrote, so the large tables are scanned once.
+(repeated keys, orphan rows) first write the offending keys of all tables,
+which takes the key columns alone; the report and the detail table, which
+holds the whole rows that carry those keys, both follow from them.
 """
 
 from __future__ import annotations
@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 
 from wardline.functions.expressions import parse_month_first
 from wardline.operators.integrity import (
+    count_rules,
     domain_violations,
-    length_violations,
+    key_text,
     missing_children,
-    null_counts,
     orphan_count,
-    orphans,
+    orphan_keys,
     phone_entries,
     repeated_keys,
 )
@@ -40,23 +40,38 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return out
 
 
-def check_not_null(spark: SparkSession, data) -> DataFrame:
-    """Null counts for every column the declared schema requires, zero counts included."""
-    t = Tables.of(spark, data)
+def _row_rules(t: Tables, *checks: str) -> DataFrame:
+    """(check, table_name, column_name, violations) of the rules that a single row can break.
+
+    ``checks`` names the kinds wanted: ``not_null`` for required columns,
+    ``types`` for lengths and birth dates.  Each table is scanned once for
+    all of them, phone entries once more.
+    """
+    birth = F.col("date_of_birth")
     parts = []
     for name in TABLE_ORDER:
-        cols = [c for c in required_columns(name) if "." not in c]
-        parts.append(null_counts(t.raw(name), name, cols))
+        spec = TABLES[name]
+        rules = [("not_null", c, F.col(c).isNull()) for c in required_columns(name) if "." not in c]
+        rules += [("types", c.name, F.char_length(c.name) > c.length) for c in spec.columns if c.length]
+        groups = [(t[name], rules)]
         if name == "person":
-            entries = phone_entries(t.raw("person"))
-            parts.append(
-                null_counts(entries, "person", ["phone_number"]).withColumn(
-                    "column_name", F.lit("phones.phone_number")
-                )
-            )
+            rules.append(("types", "date_of_birth", birth.isNotNull() & parse_month_first(birth).isNull()))
+            entry_rules = [("not_null", "phones.phone_number", F.col("phone_number").isNull())]
+            entry_rules += [("types", c, F.char_length(c) > n) for c, n in spec.entry_lengths.items()]
+            groups.append((phone_entries(t[name]), entry_rules))
+        for rows, found in groups:
+            wanted = [rule for rule in found if rule[0] in checks]
+            if wanted:
+                parts.append(count_rules(rows, name, wanted))
     return _union(parts)
 
 
+def check_not_null(spark: SparkSession, data) -> DataFrame:
+    """Null counts for every column the declared schema requires, zero counts included."""
+    counts = _row_rules(Tables.of(spark, data), "not_null")
+    return counts.select("table_name", "column_name", F.col("violations").alias("null_rows"))
+
+
 def _key_tables(t: Tables) -> list[tuple[str, DataFrame, list[str]]]:
     out = []
     for name in TABLE_ORDER:
@@ -69,26 +84,31 @@ def _key_tables(t: Tables) -> list[tuple[str, DataFrame, list[str]]]:
 def check_primary_key(spark: SparkSession, data, out_dir: str | None = None) -> DataFrame:
     """Repeated values of every declared key, zero counts included.
 
-    The rows carrying repeated keys are written first, for every key, as one
-    detail table (``table_name``, the key and the whole row as JSON), in a
-    single job; the counts are then taken from that table.
+    Writes two tables: ``keys``, the repeated keys with their number of rows,
+    and ``detail``, the whole rows that carry them (``table_name``, the key
+    and the row as JSON).
     """
     t = Tables.of(spark, data)
     folder = job_folder(spark, "check_primary_key", t, out_dir)
     tables = _key_tables(t)
+    found = _union(
+        [
+            repeated_keys(df, key).select(F.lit(name).alias("table_name"), key_text(key).alias("key"), "rows")
+            for name, df, key in tables
+        ]
+    )
+    keys = replace_table(found, f"{folder}/keys")
     detail = _union(
         [
-            repeated_keys(df, key).select(
-                F.lit(name).alias("table_name"),
-                F.to_json(F.struct(*key)).alias("key"),
-                F.to_json(F.struct(*df.columns)).alias("row"),
-            )
+            df.select(key_text(key).alias("key"), F.struct(*df.columns).alias("row"))
+            .join(keys.filter(F.col("table_name") == name).select("key"), "key", "left_semi")
+            .select(F.lit(name).alias("table_name"), "key", F.to_json("row").alias("row"))
             for name, df, key in tables
         ]
     )
-    written = replace_table(detail, f"{folder}/detail")
-    counts = written.groupBy("table_name").agg(
-        F.count_distinct("key").alias("duplicated_keys"), F.count(F.lit(1)).alias("rows_in_duplicates")
+    replace_table(detail, f"{folder}/detail")
+    counts = keys.groupBy("table_name").agg(
+        F.count(F.lit(1)).alias("duplicated_keys"), F.sum("rows").alias("rows_in_duplicates")
     )
     names = _rows(spark, [{"table_name": name} for name, _, _ in tables])
     return names.join(counts, "table_name", "left").select(
@@ -116,26 +136,45 @@ def _edge_columns(fk):
     )
 
 
+EDGE = ["child_table", "child_columns", "parent_table"]
+
+
 def check_foreign_key(spark: SparkSession, data, out_dir: str | None = None) -> DataFrame:
     """Orphan rows per foreign key, zero counts included.
 
-    The orphan rows of every edge are written first as one detail table
-    (the edge and the whole row as JSON), in a single job; the counts are
-    then taken from that table.
+    Writes two tables: ``keys``, the values of every edge that match no parent
+    row with their number of rows, and ``detail``, the whole orphan rows (the
+    edge and the row as JSON).  A table with several edges is read once for
+    the detail.
     """
     t = Tables.of(spark, data)
     folder = job_folder(spark, "check_foreign_key", t, out_dir)
-    detail = _union(
+    found = _union(
         [
-            orphans(t[fk.child], fk.child_columns, t[fk.parent], fk.parent_columns).select(
-                *_edge_columns(fk), F.to_json(F.struct("*")).alias("row")
+            orphan_keys(t[fk.child], fk.child_columns, t[fk.parent], fk.parent_columns).select(
+                *_edge_columns(fk), key_text(fk.child_columns).alias("key"), "rows"
             )
             for fk in FOREIGN_KEYS
         ]
     )
-    written = replace_table(detail, f"{folder}/detail")
-    edge = ["child_table", "child_columns", "parent_table"]
-    counts = written.groupBy(*edge).agg(F.count(F.lit(1)).alias("orphan_rows"))
+    keys = replace_table(found, f"{folder}/keys")
+    detail = []
+    for child in dict.fromkeys(fk.child for fk in FOREIGN_KEYS):
+        references = F.array(
+            *[
+                F.struct(*_edge_columns(fk), key_text(fk.child_columns).alias("key"))
+                for fk in FOREIGN_KEYS
+                if fk.child == child
+            ]
+        )
+        rows = t[child].select(F.struct("*").alias("row"), F.explode(references).alias("reference"))
+        detail.append(
+            rows.select("reference.*", "row")
+            .join(keys.filter(F.col("child_table") == child).select(*EDGE, "key"), [*EDGE, "key"], "left_semi")
+            .select(*EDGE, F.to_json("row").alias("row"))
+        )
+    replace_table(_union(detail), f"{folder}/detail")
+    counts = keys.groupBy(*EDGE).agg(F.sum("rows").alias("orphan_rows"))
     edges = _rows(
         spark,
         [
@@ -143,8 +182,8 @@ def check_foreign_key(spark: SparkSession, data, out_dir: str | None = None) ->
             for fk in FOREIGN_KEYS
         ],
     )
-    return edges.join(counts, edge, "left").select(
-        *edge, F.coalesce(F.col("orphan_rows"), F.lit(0)).alias("orphan_rows")
+    return edges.join(counts, EDGE, "left").select(
+        *EDGE, F.coalesce(F.col("orphan_rows"), F.lit(0)).alias("orphan_rows")
     )
 
 
@@ -160,21 +199,8 @@ def orphan_counts(spark: SparkSession, data) -> DataFrame:
 
 def check_types(spark: SparkSession, data) -> DataFrame:
     """Text longer than its declared length, and birth dates that are not real month-first dates."""
-    t = Tables.of(spark, data)
-    parts = []
-    for name in TABLE_ORDER:
-        spec = TABLES[name]
-        limits = {c.name: c.length for c in spec.columns if c.length}
-        parts.append(length_violations(t[name], name, limits))
-        if spec.entry_lengths:
-            parts.append(length_violations(phone_entries(t[name]), name, spec.entry_lengths))
-    dob = F.col("date_of_birth")
-    parts.append(
-        t["person"]
-        .agg(F.count(F.when(dob.isNotNull() & parse_month_first(dob).isNull(), 1)).alias("violations"))
-        .select(F.lit("person").alias("table_name"), F.lit("date_of_birth").alias("column_name"), "violations")
-    )
-    return _union(parts).filter(F.col("violations") > 0)
+    counts = _row_rules(Tables.of(spark, data), "types").filter(F.col("violations") > 0)
+    return counts.select("table_name", "column_name", "violations")
 
 
 PARTICIPATION_RULES = [
@@ -222,21 +248,27 @@ def integrity_audit(spark: SparkSession, data, out_dir: str | None = None) -> Da
     def shape(df, check, table, subject, count):
         return df.select(
             F.lit(check).alias("check"),
-            F.col(table).alias("table_name") if table in df.columns else F.lit(table).alias("table_name"),
+            F.col(table).alias("table_name"),
             subject.alias("subject"),
             F.col(count).cast("bigint").alias("violations"),
         )
 
+    row_rules = _row_rules(t, "not_null", "types").filter((F.col("check") == "not_null") | (F.col("violations") > 0))
     key_parts = [
         repeated_keys(df, key)
-        .agg(F.count(F.lit(1)).alias("rows"))
-        .select(F.lit(name).alias("table_name"), F.lit(",".join(key)).alias("subject"), "rows")
+        .agg(F.coalesce(F.sum("rows"), F.lit(0)).alias("violations"))
+        .select(
+            F.lit("primary_key").alias("check"),
+            F.lit(name).alias("table_name"),
+            F.lit(",".join(key)).alias("subject"),
+            "violations",
+        )
         for name, df, key in _key_tables(t)
     ]
     report = _union(
         [
-            shape(check_not_null(spark, t), "not_null", "table_name", F.col("column_name"), "null_rows"),
-            shape(_union(key_parts), "primary_key", "table_name", F.col("subject"), "rows"),
+            row_rules.withColumnRenamed("column_name", "subject"),
+            *key_parts,
             shape(
                 check_domain(spark, t), "domain", "table_name",
                 F.concat_ws("=", "column_name", "value"), "violations",
@@ -245,7 +277,6 @@ def integrity_audit(spark: SparkSession, data, out_dir: str | None = None) -> Da
                 orphan_counts(spark, t), "foreign_key", "child_table",
                 F.concat_ws("->", "child_columns", "parent_table"), "orphan_rows",
             ),
-            shape(check_types(spark, t), "types", "table_name", F.col("column_name"), "violations"),
             shape(check_participation(spark, t), "participation", "parent_table", F.col("rule"), "missing"),
         ]
     )
