@@ -209,3 +209,68 @@ def test_blocker_removed_by_the_cascade(spark, scratch):
         {"nurse_id": 5, "department_name": "E", "hospital_name": "K"},
     ], **base)
     assert rows(deletes.delete_blockers_hospital(spark, elsewhere, hospital="H")) == [("nurse_assignment", "nurse", 5, 1)]
+
+
+def test_salaries_count_only_known_departments_of_the_cities(spark):
+    def physician(i, specialty, salary, hospital="A", department="X"):
+        return {"physician_id": i, "specialty": specialty, "salary": salary, "department_name": department,
+                "hospital_name": hospital}
+
+    t = network(
+        spark,
+        hospital=[{"hospital_name": "A", "city": "Toronto "}, {"hospital_name": "B", "city": "Ottawa"}],
+        department=[{"department_name": "X", "hospital_name": h} for h in "AB"],
+        physician=[
+            physician(1, "Eyes", 100), physician(2, "Eyes ", 201), physician(3, "Eyes", None),
+            physician(4, "Eyes", 900, department="Unknown"), physician(5, "Eyes", 900, hospital="B"),
+            physician(6, "Skin", 100),
+        ],
+    )
+    assert rows(workforce.physician_salary_in_cities(spark, t, min_physicians=3)) == [(150, "Eyes")]
+    assert rows(workforce.physician_salary_in_cities(spark, t, min_physicians=4)) == []
+
+
+def test_cohort_spend_counts_every_prescriber_but_only_the_units_patients(spark):
+    unit = {"department_name": "ICU", "hospital_name": "A"}
+    t = network(
+        spark,
+        hospital=[{"hospital_name": "A"}],
+        physician=[{"physician_id": 1, **unit}, {"physician_id": 2, "department_name": "X", "hospital_name": "A"}],
+        patient=[{"patient_id": i} for i in (1, 2, 3)],
+        diagnosis=[{"patient_id": 1, "physician_id": 1}, {"patient_id": 1, "physician_id": 1},
+                   {"patient_id": 2, "physician_id": 2}, {"patient_id": 4, "physician_id": 1}],
+        drug=[{"drug_code": "a", "unit_cost": 5}, {"drug_code": "b", "unit_cost": 7}],
+        prescription=[{"physician_id": p, "patient_id": i, "drug_code": c}
+                      for p, i, c in ((1, 1, "a"), (2, 1, "b "), (2, 1, "none"), (2, 2, "a"), (1, 4, "a"), (1, None, "a"))],
+        medical_test=[{"patient_id": i, "test_id": 1, "fee": Decimal(f)} for i, f in ((1, "2.50"), (1, "2.50"), (2, "9"))],
+    )
+    assert rows(spend.cohort_drug_spend(spark, t, department="ICU", hospital="A")) == [(1, 12)]
+    assert rows(spend.cohort_test_spend(spark, t, department="ICU", hospital="A")) == [(1, Decimal("5.00"))]
+
+
+def test_prescriptions_without_diagnosis_and_insurance_mix(spark):
+    t = network(
+        spark,
+        patient=[{"patient_id": 1, "insurance_type": "public "}, {"patient_id": 2, "insurance_type": None}],
+        diagnosis=[{"patient_id": 1, "physician_id": 1}, {"patient_id": 1, "physician_id": 1}],
+        prescription=[{"physician_id": p, "patient_id": i} for p, i in ((1, 1), (1, 1), (1, 2), (2, 1))],
+        admission=[{"patient_id": i, "hospital_name": h} for i, h in ((1, "A"), (1, "A "), (2, "A"), (2, None), (9, "A"))],
+    )
+    assert rows(spend.prescriptions_without_diagnosis(spark, t)) == [(1, 3, 1), (2, 1, 1)]
+    assert rows(admissions.insurance_mix_by_hospital(spark, t)) == sorted(
+        [("A", "public", 2, 1), ("A", None, 1, 1), (None, None, 1, 1)], key=repr
+    )
+
+
+def test_feed_quality_tells_repeats_from_corrections(spark):
+    early, late = dt.datetime(2020, 1, 2), dt.datetime(2020, 1, 3)
+    visits = ((1, "urgent", early), (1, "urgent", early), (2, "urgent", early), (2, "standard", late), (3, None, early), (3, "urgent", early))
+    t = network(
+        spark,
+        admission=[{"patient_id": i, "admission_date": D(2020, 1, 1), "priority": p, "hospital_name": "A", "recorded_at": r}
+                   for i, p, r in visits],
+        prescription=[{"physician_id": 1, "patient_id": i, "drug_code": "a", "prescription_date": D(2020, 1, 1), "recorded_at": r}
+                      for i, r in ((1, early), (1, late), (2, early), (2, early), (3, None))],
+    )
+    assert rows(admissions.admission_feed_quality(spark, t)) == [("A", 6, 3, 1, 1, 1)]
+    assert rows(spend.prescription_feed_quality(spark, t)) == [(D(2020, 1, 1), 5, 3, 2, 1)]

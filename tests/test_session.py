@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from types import SimpleNamespace
+
+import pytest
+
 from wardline.session import CHECKPOINT_CONF, output_dir, shared_root
 
 
@@ -16,3 +20,15 @@ def test_output_folders_are_stable_and_distinct(spark):
 def test_shared_root_is_the_session_checkpoint_folder(spark):
     named = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
     assert named and shared_root(spark) == named.rstrip("/")
+
+
+def test_a_cluster_without_shared_folder_is_refused():
+    def session(master: str, **conf: str):
+        context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+        return SimpleNamespace(conf=SimpleNamespace(get=lambda k, d=None: conf.get(k.split(".")[1], d)), sparkContext=context)
+
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        shared_root(session("yarn", sql="file:/tmp/warehouse"))
+    assert shared_root(session("local[4]", sql="file:/tmp/warehouse")).startswith("file:/tmp/warehouse/")
+    assert shared_root(session("yarn", sql="hdfs://a/warehouse")).startswith("hdfs://a/warehouse/")
+    assert shared_root(session("yarn", sql="file:/tmp/warehouse", checkpoint="/mnt/shared/")) == "/mnt/shared"

@@ -88,3 +88,8 @@ def whole_days(micros) -> Column:
     """A duration in microseconds as whole days, rounded down (toward minus infinity)."""
     m = _col(micros)
     return ((m - F.pmod(m, F.lit(MICROS_PER_DAY))) / F.lit(MICROS_PER_DAY)).cast("bigint")
+
+
+def several_values(column: str) -> Column:
+    """Aggregate: whether a group holds more than one non-null value; cheaper than counting distinct ones."""
+    return F.min(column) < F.max(column)

@@ -19,6 +19,7 @@ from wardline.functions.expressions import (
     delay_micros,
     month_start,
     parse_month_first,
+    several_values,
     whole_days,
 )
 from wardline.operators.relational import top_k, top_with_ties
@@ -309,14 +310,14 @@ def admission_feed_quality(spark: SparkSession, data) -> DataFrame:
     key = ["hospital_name", "patient_id", "admission_date"]
     per_key = rows.groupBy(*key).agg(
         F.count(F.lit(1)).alias("_rows"),
-        F.count_distinct("recorded_at").alias("_deliveries"),
-        F.count_distinct("priority").alias("_priorities"),
+        several_values("recorded_at").alias("_resent"),
+        several_values("priority").alias("_corrected"),
     )
     per_hospital = per_key.groupBy("hospital_name").agg(
         F.sum("_rows").alias("rows"),
         F.count(F.lit(1)).alias("keys"),
-        F.count(F.when(F.col("_deliveries") > 1, 1)).alias("resent_keys"),
-        F.count(F.when(F.col("_priorities") > 1, 1)).alias("corrected_keys"),
+        F.count_if("_resent").alias("resent_keys"),
+        F.count_if("_corrected").alias("corrected_keys"),
     )
     repeats = (
         rows.groupBy(*rows.columns)

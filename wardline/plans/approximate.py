@@ -15,9 +15,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from wardline.functions.expressions import month_start
+from wardline.operators.relational import row_count
 from wardline.sources.tables import Tables
 
 # Sketch size: 2 ** 14 registers, about 0.8% relative error once a group is
@@ -90,15 +90,8 @@ def approx_top_drugs(spark: SparkSession, data, share=0.01) -> DataFrame:
     Code cardinality is bounded by the drug catalogue (plus a few unknown
     codes), so the per-code count is a map-side-combined aggregate that
     ships at most one row per code per task: cheaper than a sketch, and
-    exact.  The total row count is the sum of those per-code counts, taken
-    over the small aggregate with an unpartitioned window, so the
-    prescriptions are scanned once.
+    exact.  The total is a scalar subquery that reads no column.
     """
     t = Tables.of(spark, data)
     counts = t["prescription"].groupBy("drug_code").agg(F.count(F.lit(1)).cast("double").alias("est_count"))
-    total = F.sum("est_count").over(Window.partitionBy())
-    return (
-        counts.withColumn("_total", total)
-        .filter(F.col("est_count") >= F.lit(float(share)) * F.col("_total"))
-        .select("drug_code", "est_count")
-    )
+    return counts.filter(F.col("est_count") >= F.lit(float(share)) * row_count(t.raw("prescription")))

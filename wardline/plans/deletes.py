@@ -5,8 +5,8 @@ foreign keys declared ``ON DELETE CASCADE`` in the table specs, parents
 first, and flags per table the rows that go; the rows that stay are written
 as a new snapshot, as stored.  Keys are compared without trailing blanks.
 ``blockers`` finds kept rows that still point at a deleted row through a key
-without cascade; when there are any, no snapshot is written.  Every report
-counts rows lazily, one pass per table.
+without cascade; when there are any, no snapshot is written.  Reports count
+the snapshots once those are written, else the flagged rows.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from wardline.operators.relational import row_count
 from wardline.sources.schema import FOREIGN_KEYS, TABLE_ORDER
 from wardline.sources.store import job_folder, replace_tables
 from wardline.sources.tables import Tables, text_equals
@@ -26,18 +27,20 @@ class Deletion:
     """Rows deleted from, and kept in, each affected table.
 
     Each table is flagged once (a filter, or a left join to the distinct
-    deleted keys); the deleted rows, the kept rows and the counts all come
-    from that flagged table, so the report needs one pass per table.
+    deleted keys); the deleted and the kept rows come from that flagged table.
     """
 
     def __init__(self):
+        self.tables: dict[str, DataFrame] = {}
         self.flagged: dict[str, DataFrame] = {}
+        self.snapshots: dict[str, DataFrame] = {}
 
     def by_keys(self, name: str, table: DataFrame, keys: DataFrame, on: list[str]) -> None:
         """Delete the rows of ``table`` whose ``on`` columns (text without trailing blanks) match ``keys``.
 
         ``keys`` must hold each key once, so the left join never multiplies a row.
         """
+        self.tables[name] = table
         renamed = keys.select(*[F.col(c).alias(f"_k{i}") for i, c in enumerate(on)], F.lit(True).alias("_gone"))
         cond = None
         for i, c in enumerate(on):
@@ -50,6 +53,7 @@ class Deletion:
         self.flagged[name] = joined.select(*table.columns, F.coalesce(F.col("_gone"), F.lit(False)).alias("_gone"))
 
     def by_filter(self, name: str, table: DataFrame, condition: Column) -> None:
+        self.tables[name] = table
         self.flagged[name] = table.withColumn("_gone", F.coalesce(condition, F.lit(False)))
 
     def deleted(self, name: str) -> DataFrame:
@@ -59,15 +63,20 @@ class Deletion:
         return self.flagged[name].filter(~F.col("_gone")).drop("_gone")
 
     def report(self, order: list[str]) -> DataFrame:
-        """(table_name, deleted_rows, remaining_rows) in ``order``."""
-        parts = [
-            self.flagged[name].agg(
-                F.lit(name).alias("table_name"),
-                F.count(F.when(F.col("_gone"), 1)).alias("deleted_rows"),
-                F.count(F.when(~F.col("_gone"), 1)).alias("remaining_rows"),
-            )
-            for name in order
-        ]
+        """(table_name, deleted_rows, remaining_rows) in ``order``.
+
+        Tables with a snapshot are counted from files alone, which reads no column.
+        """
+        parts = []
+        for name in order:
+            if name in self.snapshots:
+                left = self.snapshots[name].agg(F.count(F.lit(1)).alias("remaining_rows"))
+                counts = left.select((row_count(self.tables[name]) - F.col("remaining_rows")).alias("deleted_rows"), "*")
+            else:
+                counts = self.flagged[name].agg(
+                    F.count_if("_gone").alias("deleted_rows"), F.count_if(~F.col("_gone")).alias("remaining_rows")
+                )
+            parts.append(counts.select(F.lit(name).alias("table_name"), "*"))
         out = parts[0]
         for p in parts[1:]:
             out = out.unionByName(p)
@@ -75,7 +84,7 @@ class Deletion:
 
     def write(self, folder: str) -> None:
         """Write the kept rows of every affected table as its new snapshot."""
-        replace_tables({name: self.kept(name) for name in self.flagged}, folder)
+        self.snapshots = replace_tables({name: self.kept(name) for name in self.flagged}, folder)
 
 
 HOSPITAL_TABLES = ["hospital", "department", "physician", "nurse", "nurse_assignment", "diagnosis", "admission"]
@@ -228,19 +237,19 @@ def cascade_delete_persons(
     t = Tables.of(spark, data)
     ids = (person_ids if person_ids is not None else persons_in_city(spark, t)).select("person_id").distinct()
     d = cascade(t, "person", keys=ids, on=["person_id"])
-    blocked = blockers(t, d).groupBy("deleted_table").agg(F.sum("blocker_rows").alias("blocked_by"))
+    blocking = blockers(t, d)
+    if blocking.isEmpty():
+        d.write(job_folder(spark, "cascade_delete_persons", t, out_dir))
+    blocked = blocking.groupBy("deleted_table").agg(F.sum("blocker_rows").alias("blocked_by"))
     report = d.report(["person", "patient", "medical_test"]).join(
         blocked.withColumnRenamed("deleted_table", "table_name"), "table_name", "left"
     )
-    report = report.select(
+    return report.select(
         "table_name",
         "deleted_rows",
         "remaining_rows",
         F.coalesce(F.col("blocked_by"), F.lit(0)).cast("bigint").alias("blocked_by"),
     )
-    if blockers(t, d).isEmpty():
-        d.write(job_folder(spark, "cascade_delete_persons", t, out_dir))
-    return report
 
 
 _HOSPITAL_CASCADE_SQL = """

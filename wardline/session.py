@@ -45,11 +45,15 @@ def shared_root(spark: SparkSession) -> str:
     SparkContext gets a per-application subfolder, so outputs and stream
     checkpoints would not be found again by a restarted application.  When
     the session names none, the SQL warehouse folder (the cluster's table
-    storage) is used instead; the setting itself is left untouched.
+    storage) is used instead; the setting itself is left untouched.  Off a
+    local master a warehouse on the machine's own disk is refused.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/wardline-shared"
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        if warehouse.startswith("file:") and not spark.sparkContext.master.startswith("local"):
+            raise ValueError(f"{CHECKPOINT_CONF} must name a folder that all machines share; none is set")
+        root = warehouse.rstrip("/") + "/wardline-shared"
     return root.rstrip("/")
 
 
