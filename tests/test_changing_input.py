@@ -15,6 +15,7 @@ from wardline.operators.merge import merge_batch, read_merged
 from wardline.plans import loading, merges
 from wardline.sources.schema import TABLE_ORDER
 from wardline.streaming import jobs
+from wardline.streaming.feeds import changelog_writer, latest_totals
 
 STORED = [
     ("admission", merges.upsert_admissions, merges.UPSERT_ADMISSIONS_SQL),
@@ -162,3 +163,26 @@ def test_people_are_checked_as_sql_states(spark, scratch, folder):
     path = data_dir(folder)
     got = loading.validated_load_persons(spark, path, out_dir=scratch).select("person_id", "accepted", "reasons")
     assert normal_rows(got.collect()) == sql_rows(duck(path), loading.VALIDATED_LOAD_PERSONS_SQL)
+
+
+def test_totals_fold_only_new_batches_and_survive_a_stop(spark, scratch):
+    def batch(number, **totals):
+        rows = spark.createDataFrame(list(totals.items()), "code string, n long")
+        changelog_writer(f"{scratch}/changes")(rows, number)
+        return rows
+
+    def folded():
+        return dict(map(tuple, latest_totals(spark, scratch, like, ["code"]).collect()))
+
+    like = batch(0, a=1, b=1)
+    batch(1, a=2)
+    assert folded() == {"a": 2, "b": 1} == folded()
+    # What a folded batch held is not read again.
+    batch(0, a=9, b=9)
+    batch(2, c=5)
+    assert folded() == {"a": 2, "b": 1, "c": 5}
+    # A fold that stopped before its record left rows in the folder whose turn is next.
+    like.write.mode("overwrite").parquet(f"{scratch}/totals-1")
+    assert folded() == {"a": 2, "b": 1, "c": 5}
+    batch(3, b=4)
+    assert folded() == {"a": 2, "b": 4, "c": 5}
