@@ -143,6 +143,42 @@ def test_scores_count_words_exactly(spark):
         assert r.score < 0
 
 
+def test_scores_depend_on_the_order_of_words(spark):
+    texts = ["red fox sees blue owl"] * 50 + ["blue fox sees red owl", "owl blue sees fox red"]
+    got = {r.doc_id: r for r in scoring.score_documents(table(spark, texts).selectExpr("*", "doc_id < 50 AS learn")).collect()}
+    assert got[0].base_score == pytest.approx(got[50].base_score) == pytest.approx(got[51].base_score)
+    assert got[0].score > got[50].score + 1 and got[0].score > got[51].score + 1
+
+
+def test_bytes_are_priced_by_the_weighted_context_tree(spark):
+    def estimate(bits):
+        return scoring.log_estimate(np.array([bits.count(0)]), np.array([bits.count(1)]))[0]
+
+    def weighted(seen, depth=0):
+        if depth == scoring.DEPTH:
+            return estimate([b for _, b in seen])
+        longer = {c[depth] for c, _ in seen}
+        return np.logaddexp(estimate([b for _, b in seen]), sum(weighted([s for s in seen if s[0][depth] == c], depth + 1) for c in longer)) - math.log(2)
+
+    def decisions(text):
+        data = bytes(scoring.DEPTH) + " ".join([*words(text), "\n"]).encode()
+        for i in range(scoring.DEPTH, len(data)):
+            for k in range(8):
+                yield (1 << k) | (data[i] >> (8 - k)), data[i - scoring.DEPTH : i][::-1], data[i] >> (7 - k) & 1
+
+    texts = ["abab ab abba", "ab ba ab", "ba abab"]
+    seen = {}
+    for text in texts[:2]:
+        for node, context, bit in decisions(text):
+            seen.setdefault(node, []).append((context, bit))
+    want = 0
+    for node, context, bit in decisions(texts[2]):
+        held = seen.get(node, [])
+        want += weighted([*held, (context, bit)]) - weighted(held)
+    got = {r.doc_id: r.score for r in scoring.score_documents(table(spark, texts).selectExpr("*", "doc_id < 2 AS learn")).collect()}
+    assert got[2] == pytest.approx(want / math.log(10))
+
+
 def test_classifiers_learn_and_take_any_text(spark):
     rng = random.Random(1)
     prose = lambda: " ".join(rng.choice(["red", "green", "blue", "grey", "pink"]) for _ in range(rng.randint(6, 60)))

@@ -1,16 +1,11 @@
 """Language-model scores of documents by context-tree weighting over bytes.
 
-A text is coded word by word, each word's bytes and the blank after it, and an
-end mark.  Every byte is eight binary decisions.  Each decision has a tree of
-contexts, the bytes before it in the word up to ``DEPTH``; every node estimates
-the decision from its own counts (Krichevsky-Trofimov) and weighs that estimate
-against those of its longer contexts by how well each predicted the corpus.
-
-A text starts with a heading, one of ``HEADINGS`` classes that its most frequent
-word falls into, which mostly tells its language.  The heading stands before
-every word as the outermost context byte, and no context reaches further back.
-Under one heading a word thus costs the same wherever it stands, and is coded
-once for a run of documents.
+A text is coded as its words with one blank after each, and an end mark.  Every
+byte is eight binary decisions.  Each decision has a tree of contexts, the bytes
+before it up to ``DEPTH``; every node estimates the decision from its own counts
+(Krichevsky-Trofimov) and weighs that estimate against those of its longer
+contexts by how well each predicted the corpus.  Contexts run on across blanks,
+so what a word costs depends on what stands before it.
 
 Nothing here has to fit into one machine: each block of documents fetches the
 part of the model that its own words need.
@@ -26,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.llm.store import stored
-from wardline.llm.text import RUN_BYTES, Words, in_fold, mix, runs
+from wardline.llm.text import RUN_BYTES, Words, in_fold, runs
 
 # Bytes in the longest context.
 DEPTH = 6
@@ -34,10 +29,9 @@ DEPTH = 6
 HELD_OUT_FOLD = 1
 # Documents in a block are at most two to this power.
 BLOCK_BITS = 13
-HEADINGS = 32
 # The end of a text is a word of its own, a line feed, with this key.
 END = np.uint64(0)
-BLANK, FEED = 32, 10
+FEED = 10
 
 
 def log_gamma(x: np.ndarray) -> np.ndarray:
@@ -51,9 +45,21 @@ def log_gamma(x: np.ndarray) -> np.ndarray:
     return (x - 0.5) * np.log(x) - x + 0.5 * np.log(2 * np.pi) + series - shift
 
 
+# ``log_gamma`` of small counts plus a half and plus one, which most nodes have.
+HALVES, WHOLES = log_gamma(np.arange(4096) + 0.5), log_gamma(np.arange(4096) + 1.0)
+
+
+def _tabled(table: np.ndarray, counts: np.ndarray, more: float) -> np.ndarray:
+    """``log_gamma(counts + more)``, from its ``table`` as far as that reaches."""
+    out = table[np.minimum(counts, len(table) - 1).astype(np.int64)]
+    large = np.flatnonzero(counts >= len(table))
+    out[large] = log_gamma(counts[large] + more)
+    return out
+
+
 def log_estimate(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     """Log-probability that the Krichevsky-Trofimov estimator gives to a sequence with these counts."""
-    return log_gamma(zeros + 0.5) + log_gamma(ones + 0.5) - log_gamma(zeros + ones + 1) - np.log(np.pi)
+    return _tabled(HALVES, zeros, 0.5) + _tabled(HALVES, ones, 0.5) - _tabled(WHOLES, zeros + ones, 1) - np.log(np.pi)
 
 
 def weigh(zeros: np.ndarray, ones: np.ndarray, longer: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -66,97 +72,71 @@ def weigh(zeros: np.ndarray, ones: np.ndarray, longer: np.ndarray) -> tuple[np.n
     return both, np.exp(own - np.log(2) - both)
 
 
-def headings(words: Words, hashes: np.ndarray) -> np.ndarray:
-    """The heading of every text, from 1; 0 for texts without words."""
-    order = np.lexsort((hashes, words.text_of()))
-    text, sorted_ = words.text_of()[order], hashes[order]
-    first = np.flatnonzero(np.r_[True, (np.diff(text) != 0) | (np.diff(sorted_) != 0)]) if len(text) else np.zeros(0, int)
-    many = np.diff(np.append(first, len(text)))
-    best = np.lexsort((sorted_[first], many, text[first]))
-    out = np.zeros(len(words.first) - 1, np.uint64)
-    out[text[first[best]]] = (sorted_[first[best]] >> np.uint64(40)) % np.uint64(HEADINGS) + np.uint64(1)  # the last one stays
-    return out
-
+def text_steps(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """``(step, text)``: each byte of every text, its end mark included, with the bytes before it.
 
-def distinct_words(words: Words) -> tuple[np.ndarray, ...]:
-    """``heads, hashes, once, inverse``: texts' headings, and the words that differ in bytes or heading."""
-    hashes = words.hashes()
-    heads = headings(words, hashes)
-    _, once, inverse = np.unique(mix(hashes + heads[words.text_of()]), return_index=True, return_inverse=True)
-    return heads, hashes[once], once, inverse
-
-
-def word_steps(words: Words, heads: np.ndarray, once: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """``(step, word)``: each byte of the words ``once``, and the blank after each, with the bytes before it.
-
-    A step holds the ``DEPTH`` bytes before and the byte itself.  Before the
-    word stand a blank and its text's heading, and before that zeros.
+    A step holds the ``DEPTH`` bytes before, the nearest one highest, and the
+    byte itself.  Before a text stand zeros.
     """
-    data, starts, size = words.data, words.starts[once], (words.ends - words.starts)[once]
-    first = np.cumsum(size + DEPTH + 1) - (size + DEPTH + 1)
-    held = np.zeros(int((size + DEPTH + 1).sum()), np.uint64)
-    word = np.repeat(np.arange(len(size)), size)
-    inside = np.arange(len(word)) - np.repeat(np.cumsum(size) - size, size)
-    held[first + DEPTH - 2] = heads[np.searchsorted(words.first, once, side="right") - 1]
-    held[first + DEPTH - 1] = BLANK
-    held[first[word] + DEPTH + inside] = data[starts[word] + inside]
-    held[first + DEPTH + size] = BLANK
-    word = np.repeat(np.arange(len(size)), size + 1)
-    at = first[word] + DEPTH + np.arange(len(word)) - np.repeat(np.cumsum(size + 1) - (size + 1), size + 1)
-    step = np.zeros(len(at), np.uint64)
-    for back in range(DEPTH + 1):
-        step |= held[at - back] << np.uint64(8 * back)
-    return step, word
-
-
-def text_steps(heads: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each text the step that gives its heading and the one that ends it."""
-    return heads, (heads << np.uint64(16)) | np.uint64(BLANK << 8 | FEED)
+    data, starts, ends = words.joined()
+    n = len(words.first) - 1
+    size = np.diff(np.append(starts, len(data))[words.first])
+    text = np.repeat(np.arange(n), size)
+    held = np.zeros(len(data) + n * (DEPTH + 1), np.uint64)
+    held[np.arange(len(data)) + text * (DEPTH + 1) + DEPTH] = data
+    held[np.cumsum(size + DEPTH + 1) - 1] = FEED
+    text = np.repeat(np.arange(n), size + 1)
+    at = np.arange(len(text)) + (text + 1) * DEPTH
+    step = held.copy()
+    for back in range(1, DEPTH + 1):
+        step[back:] |= held[:-back] << np.uint64(8 * (DEPTH + 1 - back))
+    return step[at], text
 
 
 class Tree:
-    """All context nodes under some steps, from depth ``DEPTH`` up to depth 2.
+    """The context nodes of each byte's bit ``k`` under some steps, from depth ``DEPTH`` up to depth 2.
 
-    The steps must include all that share their last two context bytes.
+    The steps must include all that share their last two context bytes.  Sorted
+    by the bits before ``k`` and then by context, the nodes of every depth are
+    runs of those one deeper.
     """
 
-    def __init__(self, steps: np.ndarray, counts: np.ndarray):
+    def __init__(self, steps: np.ndarray, counts: np.ndarray, k: int):
         byte = steps & np.uint64(255)
-        taken = [(byte >> np.uint64(7 - k)) & np.uint64(1) for k in range(8)]
-        nodes = [np.uint64(1 << k) | (byte >> np.uint64(8 - k)) for k in range(8)]
-        self.taken = np.concatenate(taken).astype(bool)
-        codes = np.concatenate([(steps & ~np.uint64(255)) | n for n in nodes])
-        many = np.tile(counts.astype(float), 8)
-        self.codes, inverse = np.unique(codes, return_inverse=True)
-        ones = np.bincount(inverse, many * self.taken, len(self.codes))
-        zeros = np.bincount(inverse, many, len(self.codes)) - ones
-        self.levels = [(inverse, zeros, ones, np.ones(len(zeros)))]
-        weighted = log_estimate(zeros, ones)
-        for depth in range(DEPTH - 1, 1, -1):
-            kept = np.uint64((1 << (8 * depth + 8)) - 1)
-            self.codes, up = np.unique(self.codes & kept, return_inverse=True)
-            zeros, ones, longer = (np.bincount(up, x, len(self.codes)) for x in (zeros, ones, weighted))
-            weighted, own = weigh(zeros, ones, longer)
-            inverse = up[inverse]
-            self.levels.append((inverse, zeros, ones, own))
+        node = np.uint64(1 << k) | (byte >> np.uint64(8 - k))
+        codes = (node << np.uint64(8 * DEPTH)) | (steps >> np.uint64(8))
+        self.order = np.argsort(codes)
+        codes = codes[self.order]
+        self.taken = ((byte >> np.uint64(7 - k)) & np.uint64(1)).astype(bool)[self.order]
+        many = counts[self.order].astype(float)
+        ones = many * self.taken
+        zeros, weighted = many - ones, None
+        self.levels = []
+        for depth in range(DEPTH, 1, -1):
+            codes = codes >> np.uint64(8 * (depth < DEPTH))
+            first = np.flatnonzero(np.r_[True, codes[1:] != codes[:-1]])
+            below = np.diff(first, append=len(codes))
+            codes, zeros, ones = codes[first], np.add.reduceat(zeros, first), np.add.reduceat(ones, first)
+            if weighted is None:
+                weighted, own = log_estimate(zeros, ones), np.ones(len(first))
+            else:
+                weighted, own = weigh(zeros, ones, np.add.reduceat(weighted, first))
+            self.levels.append((below, (ones + 0.5) / (zeros + ones + 1), own))
+        # the bits before k and the last context byte
+        self.above = (codes >> np.uint64(8)).astype(np.int64)
         self.zeros, self.ones, self.weighted = zeros, ones, weighted
 
-    def costs(self, top: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> np.ndarray:
-        """The log10-probability of every step; ``top`` has zeros, ones and weights by code for depths 1 and 0."""
-        chance = np.zeros(len(self.taken))
-        for inverse, zeros, ones, own in self.levels:
-            chance = mixed(chance, self.taken, zeros[inverse], ones[inverse], own[inverse])
-        codes = self.codes[self.levels[-1][0]]
-        for (zeros, ones, own), kept in zip(top, (0xFFFF, 0xFF)):
-            at = (codes & np.uint64(kept)).astype(np.int64)
-            chance = mixed(chance, self.taken, zeros[at], ones[at], own[at])
-        return np.log10(chance).reshape(8, -1).sum(0)
-
-
-def mixed(longer: np.ndarray, taken: np.ndarray, zeros: np.ndarray, ones: np.ndarray, own: np.ndarray) -> np.ndarray:
-    """The chance of the decisions taken: a node's estimate and that of its longer context, by weight."""
-    estimate = (np.where(taken, ones, zeros) + 0.5) / (zeros + ones + 1)
-    return own * estimate + (1 - own) * longer
+    def costs(self, top: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+        """The log10-probability of bit ``k`` of every step; ``top`` has estimates and weights for depths 0 and 1."""
+        chance, left = np.zeros(len(self.above)), np.ones(len(self.above))
+        for (estimate, own), at in zip(top, (self.above >> 8, self.above)):
+            chance, left = chance + left * own[at] * estimate[at], left * (1 - own[at])
+        for below, estimate, own in reversed(self.levels):
+            chance, left = chance + left * own * estimate, left * (1 - own)
+            chance, left = np.repeat(chance, below), np.repeat(left, below)
+        out = np.empty(len(self.order))
+        out[self.order] = np.log10(np.where(self.taken, chance, 1 - chance))
+        return out
 
 
 def _whole(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
@@ -174,14 +154,13 @@ def step_costs(steps: DataFrame) -> DataFrame:
     whole subtrees.  The two topmost levels have at most 257 times 255 nodes
     and are weighed on their own in between.
     """
-    dealt = steps.repartition(F.shiftright("key", 8).bitwiseAND(0xFFFF))
+    dealt = steps.repartition(F.shiftright("key", 8 * DEPTH - 8))
 
     def summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, counts = _whole(batches)
-        if len(keys):
-            tree = Tree(keys, counts)
-            code = (tree.codes & np.uint64(0xFFFF)).astype(np.int32)
-            arrays = [pa.array(x) for x in (code, tree.zeros, tree.ones, tree.weighted)]
+        for k in range(8 if len(keys) else 0):
+            tree = Tree(keys, counts, k)
+            arrays = [pa.array(x) for x in (tree.above.astype(np.int32), tree.zeros, tree.ones, tree.weighted)]
             yield pa.RecordBatch.from_arrays(arrays, ["code", "zeros", "ones", "weighted"])
 
     names = ["zeros", "ones", "weighted"]
@@ -193,18 +172,16 @@ def step_costs(steps: DataFrame) -> DataFrame:
     )
     below = np.zeros((3, 1 << 16))
     below[:, rows.code.to_numpy(int)] = rows[names].to_numpy(float).T
-    top = []
-    for size in (1 << 16, 1 << 8):
-        below = below.reshape(3, -1, size).sum(1)
-        weighted, own = weigh(*below)
-        top.append((below[0], below[1], own))
-        below = np.stack([below[0], below[1], weighted])
+    weighted, own = weigh(*below)
+    top = [((below[1] + 0.5) / (below[0] + below[1] + 1), own)]
+    below = np.stack([below[0], below[1], weighted]).reshape(3, 256, 256).sum(2)
+    top.insert(0, ((below[1] + 0.5) / (below[0] + below[1] + 1), weigh(*below)[1]))
     held = steps.sparkSession.sparkContext.broadcast(top)
 
     def priced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, counts = _whole(batches)
         if len(keys):
-            values = Tree(keys, counts).costs(held.value)
+            values = sum(Tree(keys, counts, k).costs(held.value) for k in range(8))
             yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(values)], ["key", "value"])
 
     return dealt.mapInArrow(priced, "key long, value double")
@@ -259,12 +236,12 @@ def score_documents(docs: DataFrame) -> DataFrame:
                     part = run.slice(a, b - a)
                     learn = part.column("learn").to_numpy(zero_copy_only=False).astype(float)
                     words = Words.of(part.column("text"))
-                    heads, keys, once, inverse = distinct_words(words)
+                    keys, inverse = np.unique(words.hashes(), return_inverse=True)
                     many = np.bincount(inverse, learn[words.text_of()], len(keys))
-                    steps, of = word_steps(words, heads, once)
                     held[True].append((np.append(keys, END), np.append(many, learn.sum())))
-                    steps, inverse = np.unique(np.concatenate([steps, *text_steps(heads)]), return_inverse=True)
-                    held[False].append((steps, np.bincount(inverse, np.concatenate([many[of], learn, learn]), len(steps))))
+                    steps, text = text_steps(words)
+                    steps, inverse = np.unique(steps, return_inverse=True)
+                    held[False].append((steps, np.bincount(inverse, learn[text], len(steps))))
         if held["block"] is not None:
             yield from emptied()
 
@@ -291,10 +268,10 @@ def score_documents(docs: DataFrame) -> DataFrame:
         for batch in left.combine_chunks().to_batches():
             for run in runs(batch, "text", RUN_BYTES // 2):
                 words = Words.of(run.column("text"))
-                heads, found, once, inverse = distinct_words(words)
+                found, inverse = np.unique(words.hashes(), return_inverse=True)
                 count = _look_up(*known, found)
-                steps, of = word_steps(words, heads, once)
-                price = np.bincount(of, _look_up(*prices, steps), len(found))
+                steps, of = text_steps(words)
+                steps, step = np.unique(steps, return_inverse=True)
                 text, n = words.text_of(), run.num_rows
                 per_text = lambda x: np.bincount(text, x[inverse], n)
                 out.append(
@@ -305,7 +282,7 @@ def score_documents(docs: DataFrame) -> DataFrame:
                             "n_known": (per_text(count > 0) + (end_count > 0)).astype(np.int64),
                             "train_tokens": np.full(n, total, np.int64),
                             "base_score": per_text(np.log10(count + 0.5) - floor) + np.log10(end_count + 0.5) - floor,
-                            "score": per_text(price) + sum(_look_up(*prices, s) for s in text_steps(heads)),
+                            "score": np.bincount(of, _look_up(*prices, steps)[step], n),
                         }
                     )
                 )
