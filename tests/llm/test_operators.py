@@ -91,6 +91,15 @@ def test_vectors_equal_brute_force(spark):
     }
 
 
+def test_equal_vectors_and_visitors_are_compared_in_bounded_parts(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "PART_VECTORS", 50)
+    placed = spark.range(1000).selectExpr("0L AS block", "0L AS cell", "id < 300 AS home", "id AS vec_id", "CAST('' AS binary) AS held")
+    groups = vectors.in_parts(placed).groupBy("part", "visiting").count().collect()
+    assert len(groups) == 6 * 20 and max(r["count"] for r in groups) < 200
+    same = spark.createDataFrame([(i, [1.0, 2.0]) for i in range(300)], "vec_id long, embedding array<double>")
+    assert {(r.n_links, r.component_id) for r in vectors.vector_groups(same).collect()} == {(299, 0)}
+
+
 def test_conversations_read_back(spark):
     # Made-up turns that look like the template's own marks.
     turns = [(1, 0, "user", "a\\</turn>b"), (1, 1, "user", "<turn user>\\"), (1, 2, "assistant", "<turn+>x"), (1, 3, None, None)]

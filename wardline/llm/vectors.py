@@ -25,7 +25,7 @@ from wardline.llm.store import stored
 
 COSINE = 0.9
 BLOCK_DIMENSIONS = 16
-# Vectors that live in a cell, about, and in the part of a cell that one task takes.
+# Vectors that live in a cell, about, and in each of the two parts of a cell that one task compares.
 CELL_VECTORS, PART_VECTORS = 16_384, 8_192
 # Vectors from which the grid's cuts are taken, at most.
 SAMPLE = 10_000
@@ -104,8 +104,9 @@ def vector_groups(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
     Null and zero vectors, and those with null or non-finite components, link
     with nothing; nor do vectors of different lengths with each other.
     ``component_id`` is the smallest id reachable by links and ``kept`` marks the
-    row that has it.  Ids must differ.  Cells with many vectors are dealt out
-    in parts, so equal or very close vectors never meet in one task.
+    row that has it.  Ids must differ.  The vectors that live in a cell and those
+    that visit it are both dealt out in parts, and a task compares two parts, so
+    its size does not grow with the table or with a group of equal vectors.
     """
     spark = vectors.sparkSession
     good = vectors.filter(usable()).select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("embedding"))
@@ -132,6 +133,22 @@ def vector_groups(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
     )
 
 
+def in_parts(placed: DataFrame) -> DataFrame:
+    """The rows of ``placed(block, cell, home, vec_id, held)`` as dealt to comparisons of two parts.
+
+    Each ``block, cell, part, visiting`` has about ``PART_VECTORS`` vectors at most
+    that live in the cell (``mine``) and as many of all that reach it.
+    """
+    count = lambda rows: F.ceil(rows / PART_VECTORS)
+    parts = placed.groupBy("block", "cell").agg(count(F.count_if("home")).alias("parts"), count(F.count("*")).alias("visits"))
+    dealt = placed.join(parts.filter("parts > 0"), ["block", "cell"])
+    part = lambda of: F.pmod(F.xxhash64("vec_id"), of)
+    every = lambda of: F.explode(F.sequence(F.lit(0).cast("long"), F.col(of) - 1))
+    own = dealt.filter("home").select("block", "cell", part("parts").alias("part"), every("visits").alias("visiting"), F.lit(True).alias("mine"), "vec_id", "held")
+    others = dealt.select("block", "cell", every("parts").alias("part"), part("visits").alias("visiting"), F.lit(False).alias("mine"), "vec_id", "held")
+    return own.union(others)
+
+
 def _links(spark: SparkSession, good: DataFrame, size: int, count: int, cosine: float) -> DataFrame:
     """``(vec_id, links, low)``: partial link counts, and ids that a vector is joined with."""
     share = min(1.0, SAMPLE / count)
@@ -179,11 +196,7 @@ def _links(spark: SparkSession, good: DataFrame, size: int, count: int, cosine:
 
     placed = good.mapInArrow(place, "block long, cell long, home boolean, vec_id long, held binary")
     placed = stored(placed, "placed")
-    parts = placed.filter("home").groupBy("block", "cell").agg(F.ceil(F.count("*") / PART_VECTORS).alias("parts"))
-    dealt = placed.join(parts, ["block", "cell"])
-    own = dealt.filter("home").select("block", "cell", F.pmod(F.xxhash64("vec_id"), "parts").alias("part"), F.lit(True).alias("mine"), "vec_id", "held")
-    visits = dealt.select("block", "cell", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"), F.lit(False).alias("mine"), "vec_id", "held")
-    return own.union(visits).groupBy("block", "cell", "part").applyInArrow(compare, "vec_id long, links long, low long")
+    return in_parts(placed).groupBy("block", "cell", "part", "visiting").applyInArrow(compare, "vec_id long, links long, low long")
 
 
 def vector_duplicates(spark: SparkSession, data: str) -> DataFrame:
