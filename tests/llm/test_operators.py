@@ -77,6 +77,23 @@ def test_repeated_lines_stay_once(spark):
     assert kept == {0: f"{line}\nfirst of its kind", 1: "own text here", 3: None, 4: ""}
 
 
+def test_close_lines_are_found_at_any_length(spark):
+    rng = random.Random(4)
+    pairs = []
+    for size in (30, 39, 40, 59, 60, 100, 219, 220, 441, 800, 3000):
+        for _ in range(4):
+            line = [rng.choice("abcdefghijklmnop ") for _ in range(size)]
+            other = list(line)
+            for _ in range(max(1, size // 20)):  # the most that is allowed; insertions keep the first line the shorter
+                at = rng.randrange(len(other))
+                other[at : at + rng.randrange(2)] = [rng.choice("xyz")]
+            pairs.append(("".join(line), "".join(other)))
+    far = "".join(rng.choice("abc") for _ in range(100))
+    docs = [p[0] for p in pairs] + [p[1] for p in pairs] + [far, far[:90] + "x" * 10]
+    removed = {r.doc_id: r.removed for r in lines.repeated_lines(table(spark, docs)).collect()}
+    assert removed == {len(pairs) + i: [0] for i in range(len(pairs))}
+
+
 def test_vectors_equal_brute_force(spark):
     rng = np.random.default_rng(2)
     base = rng.standard_normal((60, 24))
