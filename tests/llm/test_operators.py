@@ -217,6 +217,15 @@ def test_classifiers_learn_and_take_any_text(spark):
     assert got[0] > 0.5 > got[1] and all(0 <= s <= 1 for s in got)
 
 
+def test_training_draws_null_texts_and_copies_one_by_one(spark, monkeypatch):
+    drawn = []
+    monkeypatch.setattr(quality, "train", lambda texts, good: drawn.append(texts.to_pylist()))
+    rows = [(i, [None, "the same text", f"text {i}"][i % 3], i % 2) for i in range(3000)]
+    quality.fit_quality(spark.createDataFrame(rows, "doc_id long, text string, quality int"), 300)
+    assert 200 < len(drawn[0]) < 400
+    assert 50 < drawn[0].count(None) < 150 and 50 < drawn[0].count("the same text") < 150
+
+
 @pytest.mark.parametrize("run", [simhash.simhash_groups, lines.repeated_lines, lambda d: scoring.score_documents(d.selectExpr("*", "true AS learn"))])
 def test_empty_tables_give_empty_results(spark, run):
     assert run(spark.createDataFrame([], DOCS)).count() == 0

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardline.llm.text import Words, in_fold, labelled_texts, runs, text_buffer
+from wardline.llm.text import Words, draw, in_fold, labelled_texts, runs, text_buffer
 
 # Labelled documents that the field is trained on, at most.
 TRAINING_TEXTS = 4_000
@@ -152,15 +152,14 @@ def train(texts: pa.Array, good: np.ndarray, passes: int = PASSES) -> LineField:
 
 
 def fit_quality(texts: DataFrame, most: int = TRAINING_TEXTS) -> LineField:
-    """Train on ``texts(text, quality)``, at most about ``most`` of them, drawn by hash.
+    """Train on ``texts(doc_id, text, quality)``, at most about ``most`` of them, drawn by id.
 
     Rows with a null label teach nothing; without any labels every line is as
     likely good as bad.
     """
     texts = texts.filter("quality in (0, 1)")
     share = min(1.0, most / max(texts.count(), 1))
-    place = F.shiftrightunsigned(F.xxhash64("text"), 11) / F.lit(float(2**53))
-    rows = texts.filter(place <= share).toPandas()
+    rows = (texts.filter(draw("doc_id") <= share) if share < 1 else texts).select("text", "quality").toPandas()
     if rows.empty:
         width = line_features(pa.array([""]))[0].shape[1]
         return LineField(np.zeros(width), np.ones(width), np.zeros(width), np.zeros((2, 2)))

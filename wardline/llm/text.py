@@ -37,10 +37,15 @@ def in_fold(doc_id: str, fold: int) -> Column:
 
 
 def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, held_out: int) -> DataFrame:
-    """``(text, label)`` of the labelled documents outside the held-out fold."""
+    """``(doc_id, text, label)`` of the labelled documents outside the held-out fold."""
     known = labels.filter(~in_fold("doc_id", held_out) & F.col(label).isNotNull())
     known = known.groupBy("doc_id").agg(F.min(label).alias(label))
-    return docs.select("doc_id", "text").join(known, "doc_id").select("text", label)
+    return docs.select("doc_id", "text").join(known, "doc_id").select("doc_id", "text", label)
+
+
+def draw(doc_id: str) -> Column:
+    """A number from 0 to 1 drawn for a document, whatever its text, so that copies are drawn one by one."""
+    return F.shiftrightunsigned(F.xxhash64(doc_id), 11) / F.lit(float(2**53))
 
 
 def plain(text: str) -> Column:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.llm.store import stored
-from wardline.llm.text import Words, in_fold, labelled_texts, mix, plain, runs
+from wardline.llm.text import Words, draw, in_fold, labelled_texts, mix, plain, runs
 
 # Labelled texts of each class that the models are estimated from, at most.
 TEXTS_PER_CLASS = 10_000
@@ -170,18 +170,19 @@ def fit_line(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> tuple[float, f
 
 
 def fit_toxicity(texts: DataFrame, per_class: int = TEXTS_PER_CLASS) -> ToxicityModel:
-    """Estimate the models from ``texts(text, toxic)``; rows with a null label teach nothing.
+    """Estimate the models from ``texts(doc_id, text, toxic)``; rows with a null label teach nothing.
 
-    At most about ``per_class`` texts of each class are used, drawn by hash;
+    At most about ``per_class`` texts of each class are used, drawn by id;
     the weights of the final line restore the classes' true shares.  Without
     texts of both classes every score is the share of toxic labels, or 0.
     """
-    texts = texts.filter("toxic in (0, 1)").select("text", "toxic")
+    texts = texts.filter("toxic in (0, 1)")
     counts = {r["toxic"]: r["count"] for r in texts.groupBy("toxic").count().collect()}
     used = {c: min(1.0, per_class / n) for c, n in counts.items()}
-    place = (F.shiftrightunsigned(F.xxhash64("text"), 11)) / F.lit(float(2**53))
     part = F.when(F.col("toxic") == 1, used.get(1, 1.0)).otherwise(used.get(0, 1.0))
-    texts = stored(texts.filter(place <= part), "labelled")
+    if min(used.values(), default=1.0) < 1:
+        texts = texts.filter(draw("doc_id") <= part)
+    texts = stored(texts.select("text", "toxic"), "labelled")
     strongest = log_ratios(stored(expressions(texts), "expressions")).orderBy(F.abs("ratio").desc(), "word", "before")
     rows = strongest.limit(MOST_EXPRESSIONS).toPandas()
     tables = []
