@@ -94,6 +94,12 @@ def test_close_lines_are_found_at_any_length(spark):
     assert removed == {len(pairs) + i: [0] for i in range(len(pairs))}
 
 
+def test_short_lines_go_where_many_documents_have_them(spark):
+    docs = [f"All rights reserved.\n}}\nown text {i}" + "\nContents" * (i < 5) for i in range(25)]
+    removed = {r.doc_id: r.removed for r in lines.repeated_lines(table(spark, docs)).collect()}
+    assert removed == {i: [0] for i in range(1, 25)}
+
+
 def test_vectors_equal_brute_force(spark):
     rng = np.random.default_rng(2)
     base = rng.standard_normal((60, 24))
