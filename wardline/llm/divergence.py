@@ -12,18 +12,22 @@ from __future__ import annotations
 
 import math
 import uuid
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.llm.store import stored
+from wardline.llm.text import Words, runs
 from wardline.session import shared_root
 
-# ASCII letters and everything beyond ASCII; A-Z is lower-cased before.
-TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
+# Terms are runs of ASCII letters and of everything beyond ASCII; A-Z is lower-cased.
+NO_TERM = np.zeros(256, dtype=bool)
+NO_TERM[[*range(0x41), *range(0x5B, 0x61), *range(0x7B, 0x80)]] = True
 SCALE = 1_000_000_000
 MIN_DOCS, TOP_TERMS = 3, 200
 # Terms of one vocabulary, about: CountVectorizer passes it through the driver.
@@ -33,6 +37,19 @@ BLOCK = 500_000
 GROUP = ["lang", "source"]
 
 
+def terms_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``(lang, source, terms)`` of texts, with the language and a blank before every term."""
+    for batch in batches:
+        for part in runs(batch, "text"):
+            words = Words.of(part.column("text"), NO_TERM)
+            ends = np.cumsum(words.ends - words.starts, dtype=np.int32)
+            letters = words.data[~NO_TERM[words.data]]
+            terms = pa.StringArray.from_buffers(len(words), pa.py_buffer(np.r_[np.int32(0), ends]), pa.py_buffer(letters))
+            langs = part.column("lang").take(pa.array(words.text_of()))
+            terms = pa.ListArray.from_arrays(pa.array(words.first, pa.int32()), pc.binary_join_element_wise(langs, terms, " "))
+            yield pa.RecordBatch.from_arrays([part.column("lang"), part.column("source"), terms], [*GROUP, "terms"])
+
+
 def term_counts(docs: DataFrame, min_docs: int = MIN_DOCS, vocabulary: int = VOCABULARY) -> DataFrame:
     """``(lang, source, term, count)`` of the terms in at least ``min_docs`` documents of their language.
 
@@ -43,10 +60,7 @@ def term_counts(docs: DataFrame, min_docs: int = MIN_DOCS, vocabulary: int = VOC
     outgrows the driver.
     """
     spark = docs.sparkSession
-    lower = F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-    terms = F.regexp_extract_all(lower, F.lit(TERM), F.lit(0))
-    # a term holds no blank, so the last one parts it from its language
-    docs = stored(docs.select(*GROUP, F.transform(terms, lambda t: F.concat("lang", F.lit(" "), t)).alias("terms")), "terms")
+    docs = stored(docs.select(*GROUP, "text").mapInArrow(terms_of, "lang string, source string, terms array<string>"), "terms")
     different = docs.select(F.explode("terms").alias("term")).agg(F.approx_count_distinct("term")).first()[0]
     shares = max(1, math.ceil(different / vocabulary))
     sums = None
@@ -62,6 +76,7 @@ def term_counts(docs: DataFrame, min_docs: int = MIN_DOCS, vocabulary: int = VOC
         held = model.transform(mine).select(*GROUP, vector["indices"].alias("place"), vector["values"].alias("count"))
         held = held.select(*GROUP, F.inline(F.arrays_zip("place", "count")))
         held = held.groupBy(*GROUP, "place").agg(F.sum("count").cast("long").alias("count")).join(names, "place")
+        # a term holds no blank, so the last one parts it from its language
         held = held.select(*GROUP, F.substring_index("name", " ", -1).alias("term"), "count")
         sums = held if sums is None else sums.union(held)
     return stored(sums, "term-counts")

@@ -120,11 +120,11 @@ class Words:
     first: np.ndarray  # number of the first word of each text, and the total
 
     @classmethod
-    def of(cls, texts: pa.Array) -> "Words":
+    def of(cls, texts: pa.Array, blank: np.ndarray = BLANK) -> "Words":
         raw, offsets = text_buffer(texts)
         data = LOWER[raw]
         inside = np.zeros(len(data) + 2, dtype=bool)
-        inside[1:-1] = ~BLANK[data]
+        inside[1:-1] = ~blank[data]
         opens = inside[1:] & ~inside[:-1]
         closes = ~inside[1:] & inside[:-1]
         # a word also ends where its text ends
