@@ -47,8 +47,12 @@ def presence_flag(
     return batch.join(keys, on=key, how="left").withColumn(name, F.coalesce(F.col(name), F.lit(False)))
 
 
-def with_reasons(batch: DataFrame, rules: Sequence[tuple[str, Column]]) -> DataFrame:
-    """Add ``accepted`` and ``reasons`` from named rules (a rule's column is true when it is broken)."""
+def broken_rules(rules: Sequence[tuple[str, Column]]) -> Column:
+    """The names of the rules that are broken, in order (a rule's column is true when it is)."""
     found = F.array(*[F.when(F.coalesce(cond, F.lit(False)), F.lit(name)) for name, cond in rules])
-    reasons = F.filter(found, lambda r: r.isNotNull())
-    return batch.withColumn("reasons", reasons).withColumn("accepted", F.size("reasons") == 0)
+    return F.array_compact(found)
+
+
+def with_reasons(batch: DataFrame, rules: Sequence[tuple[str, Column]]) -> DataFrame:
+    """Add ``accepted`` and ``reasons`` from named rules."""
+    return batch.withColumn("reasons", broken_rules(rules)).withColumn("accepted", F.size("reasons") == 0)
