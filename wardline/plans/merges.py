@@ -3,9 +3,10 @@
 ``upsert_admissions`` streams the admission feed and merges every
 micro-batch into a current table with one row per (patient, admission date): the
 most recently recorded version wins.  ``current_diagnoses`` reduces
-diagnosis records to the latest diagnosis per (patient, physician).  Both
-store their table partitioned so a batch rewrites only what it touches, and
-both survive a stop at any point: applying a batch again changes nothing.
+diagnosis records to the latest diagnosis per (patient, physician).
+``admission_history`` keeps all versions of an admission with their periods.
+All store their table partitioned so a batch rewrites only what it touches,
+and survive a stop at any point: applying a batch again changes nothing.
 """
 
 from __future__ import annotations
@@ -81,6 +82,77 @@ r AS (SELECT *, row_number() OVER (PARTITION BY patient_id, admission_date
 SELECT patient_id, admission_date, priority, hospital_name, recorded_at FROM r WHERE rn = 1
 """
 
+
+def admission_versions(reports: DataFrame) -> DataFrame:
+    """The periods of each admission, from reports that are one per key and ``recorded_at``.
+
+    A report opens a version where it differs from the one before it.
+    """
+    of = "OVER (PARTITION BY patient_id, admission_date ORDER BY recorded_at)"
+    state = F.struct("priority", "hospital_name")
+    reports = reports.withColumn("state", state).withColumn("before", F.expr(f"lag(state) {of}"))
+    opened = reports.filter(~F.col("state").eqNullSafe(F.col("before")))
+    return opened.select(
+        "patient_id",
+        "admission_date",
+        "priority",
+        "hospital_name",
+        F.col("recorded_at").alias("valid_from"),
+        F.expr(f"lead(recorded_at) {of}").alias("valid_to"),
+    )
+
+
+def admission_history(
+    spark: SparkSession,
+    data,
+    feed_dir: str | None = None,
+    out_dir: str | None = None,
+    files_per_batch: int = FEED_FILES_PER_BATCH,
+) -> DataFrame:
+    """Every version of each admission with the period in which it was current.
+
+    The feed is merged like in ``upsert_admissions``, but each report stays:
+    a copy that changes nothing today opens a version once a late row comes to
+    stand before it.  Periods are therefore drawn from the stored reports,
+    and no split, order or replay of batches changes them.  Of reports with one
+    ``recorded_at``, the smallest priority, then hospital, counts.  To see the
+    admissions as of a day, keep the versions that began before it and had not
+    ended.
+    """
+    t = Tables.of(spark, data)
+    folder = job_folder(spark, "admission_history", t, out_dir)
+    rows, folder = open_feed(spark, t, "admission", feed_dir, folder, files_per_batch)
+    feed = trim_text(rows).select(*ADMISSION_COLUMNS).withColumn("month", month_start("admission_date"))
+    ranking = [*asc_nulls_last("priority"), *asc_nulls_last("hospital_name")]
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        merge_batch(
+            batch.sparkSession, f"{folder}/reports", batch, ["patient_id", "admission_date", "recorded_at"], ranking, "month"
+        )
+
+    query = (
+        feed.writeStream.foreachBatch(merge)
+        .option("checkpointLocation", f"{folder}/checkpoint")
+        .trigger(availableNow=True)
+        .start()
+    )
+    run_to_end(query)
+    return admission_versions(read_merged(spark, f"{folder}/reports", feed, "month"))
+
+
+ADMISSION_HISTORY_SQL = """
+WITH a AS (SELECT patient_id, admission_date, recorded_at, rtrim(priority) AS priority, rtrim(hospital_name) AS hospital_name
+           FROM admission),
+o AS (SELECT * FROM a QUALIFY row_number() OVER (PARTITION BY patient_id, admission_date, recorded_at
+                                                 ORDER BY priority NULLS LAST, hospital_name NULLS LAST) = 1),
+v AS (SELECT * FROM o WINDOW w AS (PARTITION BY patient_id, admission_date ORDER BY recorded_at)
+      QUALIFY row_number() OVER w = 1 OR priority IS DISTINCT FROM lag(priority) OVER w
+           OR hospital_name IS DISTINCT FROM lag(hospital_name) OVER w)
+SELECT patient_id, admission_date, priority, hospital_name, recorded_at AS valid_from,
+       lead(recorded_at) OVER (PARTITION BY patient_id, admission_date ORDER BY recorded_at) AS valid_to FROM v
+"""
+
+
 def diagnosis_ranking():
     """Latest diagnosis_date first (missing dates last), then the smallest disease, then prognosis."""
     return [
