@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardline.llm.store import stored
+from wardline.sources.store import stored
 
 
 def components(links: DataFrame) -> DataFrame:

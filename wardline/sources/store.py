@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
@@ -9,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wardline.session import output_dir
+from wardline.session import output_dir, shared_root
 
 
 def job_folder(spark: SparkSession, job: str, tables, out_dir: str | None) -> str:
@@ -23,6 +24,17 @@ def replace_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new folder below the shared one and read it back.
+
+    The table cuts the lineage: whatever uses it, and however often, reads
+    files that survive a lost executor instead of computing ``df`` again.
+    """
+    path = f"{shared_root(df.sparkSession)}/wardline-stored/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def read_or_empty(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
     """The Parquet table at ``path`` under ``schema``; no rows when nothing was written there yet."""
     try:
