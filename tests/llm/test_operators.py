@@ -9,7 +9,8 @@ from collections import Counter
 
 import numpy as np
 import pytest
-from wardline.llm import chat, components, decontaminate, lines, mixing, quality, scoring, simhash, toxicity, urls, vectors
+from wardline.llm import chat, decontaminate, lines, mixing, quality, scoring, simhash, toxicity, urls, vectors
+from wardline.operators import components
 
 DOCS = "doc_id long, text string"
 # Made-up texts: null, empty, blank, very long, repeated and ordinary ones.
