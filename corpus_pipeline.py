@@ -45,7 +45,8 @@ def drop_leaks(spark: SparkSession, docs: DataFrame, data: str) -> DataFrame:
 
 
 def mix(spark: SparkSession, docs: DataFrame, data: str) -> DataFrame:
-    """The documents that the mix uses, with the number of ``uses`` of each."""
+    """The documents that the mix uses, with the number of ``uses`` of each in place of any such column."""
+    docs = docs.drop("uses")
     sizes = weighted(document_sizes(docs), spark.read.parquet(f"{data}/labels.parquet"))
     taken = stored(mix_sources(sizes).filter("taken > 0"), "taken")
     uses = taken.select("doc_id", (F.col("taken") / F.col("size")).cast("int").alias("uses")).dropDuplicates(["doc_id"])
