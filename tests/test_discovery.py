@@ -85,6 +85,20 @@ def test_duplicate_people_equal_all_comparisons(spark):
     assert {tuple(r) for r in identities.duplicate_people(spark, Tables(spark, frames=frames)).collect()} == want
 
 
+def test_names_meet_at_few_places(spark):
+    # A made-up common name with all its misspellings by one letter, and a few other names.
+    common = "amidaran"
+    wrong = {common[:i] + c + common[i + 1 :] for i in range(len(common)) for c in "bcefgh"}
+    names = [common, *sorted(wrong), "o", "bo", "bob", "zoé", "zoe"]
+    rows = identities.meeting_names(spark.createDataFrame([(n,) for n in names * 2], "name string")).collect()
+    places = defaultdict(set)
+    for name, meet in rows:
+        places[name].add(meet)
+    assert all(places[a] & places[b] for a in names for b in names if close(a, b))
+    assert places[common] == {common}
+    assert len(rows) < 5 * len(names)
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_alerts_match_sql(spark, folder, scratch):
     path = data_dir(folder)

@@ -48,19 +48,37 @@ def people_records(t: Tables) -> DataFrame:
     return sources[0].unionByName(sources[1])
 
 
+def meeting_names(names: DataFrame) -> DataFrame:
+    """``(name, meet)`` for the distinct ``names(name)``: any two that are at most one character apart share a ``meet``.
+
+    Each name meets at itself and at those close names that have more close
+    ones than it has, so a common name with a great many misspellings waits for
+    them at one place.  Names that share a ``meet`` can be two characters apart.
+    """
+    spelled = names.distinct().withColumn("spelling", F.explode(_spellings("name")))
+    other = spelled.select("spelling", F.col("name").alias("meet"))
+    close = spelled.join(other, "spelling").filter(F.levenshtein("name", "meet", 1) >= 0).select("name", "meet").distinct()
+    many = {f"{c}_close": F.expr(f"count(*) OVER (PARTITION BY {c})") for c in ("name", "meet")}
+    return close.withColumns(many).filter("(meet_close, meet) >= (name_close, name)").select("name", "meet")
+
+
 def matching_records(records: DataFrame) -> DataFrame:
     """``(a, b)``: enough links between records to join all that match, directly or by a chain.
 
     Records with the same names and mark all match, so each links to one of
-    them, and only these stand for their names in what follows.  They are
-    blocked by the mark and one spelling of either name, which keeps blocks small
-    even for a date that stands for unknown on a great many records.
+    them, and only these stand for their names in what follows.  Names are far
+    fewer than records, so close ones are found once, apart from the records,
+    which then meet by the mark and by one place for either name.  This keeps
+    blocks small even for a date that stands for unknown on a great many records.
     """
     named = records.filter("first IS NOT NULL AND last IS NOT NULL").select("record", "first", "last", F.explode("marks").alias("mark"))
     same = ["mark", "first", "last"]
     leaders = stored(named.groupBy(*same).agg(F.min("record").alias("leader")), "leaders")
     alike = named.join(leaders, same).select(F.col("record").alias("a"), F.col("leader").alias("b"))
-    blocked = leaders.withColumn("by_first", F.explode(_spellings("first"))).withColumn("by_last", F.explode(_spellings("last")))
+    blocked = leaders
+    for c in ("first", "last"):
+        places = stored(meeting_names(leaders.select(F.col(c).alias("name"))), f"{c}-names")
+        blocked = blocked.join(places.select(F.col("name").alias(c), F.col("meet").alias(f"by_{c}")), c)
     other = blocked.select("mark", "by_first", "by_last", *[F.col(c).alias(f"other_{c}") for c in ("first", "last", "leader")])
     close = [F.levenshtein(F.col(c), F.col(f"other_{c}"), 1) >= 0 for c in ("first", "last")]
     near = blocked.join(other, ["mark", "by_first", "by_last"]).filter("leader < other_leader").filter(close[0] & close[1])
