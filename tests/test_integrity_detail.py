@@ -7,6 +7,7 @@ import json
 import pytest
 
 from tests.conftest import data_dir, duck, spark_rows
+from wardline.operators.integrity import rows_with_keys
 from wardline.plans import deletes, quality
 
 
@@ -90,3 +91,17 @@ def test_delete_snapshots_hold_the_rows_that_stay(spark, scratch):
         assert (report[table]["deleted_rows"], report[table]["remaining_rows"]) == (lost, total - lost)
         assert report[table]["blocked_by"] == 0
         assert spark.read.parquet(f"{scratch}/people/{table}").count() == total - lost
+
+
+def test_rows_are_filtered_before_they_are_joined_by_key(spark):
+    rows = spark.range(3000).selectExpr("id % 1000 AS id", "CAST(id AS string) AS text")
+    keys = spark.range(0, 1000, 50).selectExpr("id")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = rows_with_keys(rows, keys)
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert sorted(int(r["text"]) for r in found.collect()) == list(range(0, 3000, 50))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert 0 <= plan.index("SortMergeJoin") < plan.index("BroadcastHashJoin")

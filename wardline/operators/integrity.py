@@ -8,7 +8,8 @@ and returns a lazy DataFrame of violations or counts.
 Scale notes: key and foreign-key checks read the key columns alone and count
 rows per key before anything else, so a key that a third of all rows carry is
 one row in what follows.  Whole rows are fetched afterwards, by the few keys
-found (``key_text`` names them), and need no shuffle while those are few.
+found (``key_text`` names them), and need no shuffle while those are few.  Where
+they are many, a filter of fixed size keeps nearly all other rows out of it.
 """
 
 from __future__ import annotations
@@ -19,6 +20,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+# Bits of the filter that rows pass before they are joined with the keys wanted: 8 MB at most, whatever the input.
+FILTER_BITS = 1 << 26
+
+
 def phone_entries(person: DataFrame) -> DataFrame:
     """One row per entry of ``person.phones``: person_id, phone_number, phone_type."""
     return person.select("person_id", F.explode("phones").alias("_e")).select(
@@ -54,6 +59,22 @@ def key_text(columns: Sequence[str]) -> Column:
     return F.to_json(F.struct(*columns))
 
 
+def rows_with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The ``rows`` whose values in the columns of ``keys`` stand in ``keys``, which has each once and no nulls.
+
+    One bit is set for every key.  Rows without theirs are dropped where they
+    are read, so only the rows wanted, and few others, are shuffled.  Spark
+    would move a semi join below the filter; it leaves an inner one in place.
+    """
+    place = F.pmod(F.xxhash64(*keys.columns), F.lit(FILTER_BITS)) + 1
+    bucket, bit = F.bitmap_bucket_number(place), F.bitmap_bit_position(place)
+    held = keys.groupBy(bucket.alias("_bucket")).agg(F.bitmap_construct_agg(bit).alias("_bits"))
+    byte = F.conv(F.hex(F.substring("_bits", (F.col("_bit") / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    is_set = F.expr("shiftright(_byte, cast(_bit % 8 AS int)) & 1") == 1
+    some = rows.withColumns({"_bucket": bucket, "_bit": bit}).join(F.broadcast(held), "_bucket").withColumn("_byte", byte)
+    return some.filter(is_set).select(*rows.columns).join(keys, keys.columns).select(*rows.columns)
+
+
 def repeated_keys(df: DataFrame, key: Sequence[str]) -> DataFrame:
     """The ``key`` values (all parts non-null) on more than one row, with their number of ``rows``."""
     key = list(key)

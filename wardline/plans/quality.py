@@ -21,6 +21,7 @@ from wardline.operators.integrity import (
     orphan_keys,
     phone_entries,
     repeated_keys,
+    rows_with_keys,
 )
 from wardline.sources.schema import DOMAINS, FOREIGN_KEYS, TABLE_ORDER, TABLES, required_columns
 from wardline.sources.store import job_folder, replace_table
@@ -100,9 +101,10 @@ def check_primary_key(spark: SparkSession, data, out_dir: str | None = None) ->
     keys = replace_table(found, f"{folder}/keys")
     detail = _union(
         [
-            df.select(key_text(key).alias("key"), F.struct(*df.columns).alias("row"))
-            .join(keys.filter(F.col("table_name") == name).select("key"), "key", "left_semi")
-            .select(F.lit(name).alias("table_name"), "key", F.to_json("row").alias("row"))
+            rows_with_keys(
+                df.select(key_text(key).alias("key"), F.struct(*df.columns).alias("row")),
+                keys.filter(F.col("table_name") == name).select("key"),
+            ).select(F.lit(name).alias("table_name"), "key", F.to_json("row").alias("row"))
             for name, df, key in tables
         ]
     )
@@ -169,9 +171,9 @@ def check_foreign_key(spark: SparkSession, data, out_dir: str | None = None) ->
         )
         rows = t[child].select(F.struct("*").alias("row"), F.explode(references).alias("reference"))
         detail.append(
-            rows.select("reference.*", "row")
-            .join(keys.filter(F.col("child_table") == child).select(*EDGE, "key"), [*EDGE, "key"], "left_semi")
-            .select(*EDGE, F.to_json("row").alias("row"))
+            rows_with_keys(
+                rows.select("reference.*", "row"), keys.filter(F.col("child_table") == child).select(*EDGE, "key")
+            ).select(*EDGE, F.to_json("row").alias("row"))
         )
     replace_table(_union(detail), f"{folder}/detail")
     counts = keys.groupBy(*EDGE).agg(F.sum("rows").alias("orphan_rows"))
