@@ -7,7 +7,7 @@ import json
 import pytest
 
 from tests.conftest import data_dir, duck, spark_rows
-from wardline.operators.integrity import rows_with_keys
+from wardline.operators.integrity import orphan_keys, rows_with_keys
 from wardline.plans import deletes, quality
 
 
@@ -105,3 +105,11 @@ def test_rows_are_filtered_before_they_are_joined_by_key(spark):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     assert 0 <= plan.index("SortMergeJoin") < plan.index("BroadcastHashJoin")
+
+
+def test_orphans_are_found_without_a_join(spark):
+    child = spark.createDataFrame([(1, "a"), (1, "a"), (2, "a"), (2, "b"), (2, "b"), (None, "a"), (3, None)], "n int, s string")
+    parent = spark.createDataFrame([(1, "a"), (1, "a"), (9, "z"), (None, "a"), (3, None)], "id int, name string")
+    found = orphan_keys(child, ["n", "s"], parent, ["id", "name"])
+    assert spark_rows(found) == [(2, "a", 1), (2, "b", 2)]
+    assert "Join" not in found._jdf.queryExecution().executedPlan().toString()

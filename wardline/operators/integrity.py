@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-# Bits of the filter that rows pass before they are joined with the keys wanted: 8 MB at most, whatever the input.
+# Bits of the filter that rows pass before they are joined with the keys wanted: a million words at most, whatever the input.
 FILTER_BITS = 1 << 26
 
 
@@ -66,13 +66,11 @@ def rows_with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     are read, so only the rows wanted, and few others, are shuffled.  Spark
     would move a semi join below the filter; it leaves an inner one in place.
     """
-    place = F.pmod(F.xxhash64(*keys.columns), F.lit(FILTER_BITS)) + 1
-    bucket, bit = F.bitmap_bucket_number(place), F.bitmap_bit_position(place)
-    held = keys.groupBy(bucket.alias("_bucket")).agg(F.bitmap_construct_agg(bit).alias("_bits"))
-    byte = F.conv(F.hex(F.substring("_bits", (F.col("_bit") / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-    is_set = F.expr("shiftright(_byte, cast(_bit % 8 AS int)) & 1") == 1
-    some = rows.withColumns({"_bucket": bucket, "_bit": bit}).join(F.broadcast(held), "_bucket").withColumn("_byte", byte)
-    return some.filter(is_set).select(*rows.columns).join(keys, keys.columns).select(*rows.columns)
+    place = F.pmod(F.xxhash64(*keys.columns), F.lit(FILTER_BITS))
+    places = {"_word": F.shiftright(place, 6), "_bit": place.bitwiseAND(F.lit(63)).cast("int")}
+    held = keys.withColumns(places).groupBy("_word").agg(F.bit_or(F.expr("shiftleft(1L, _bit)")).alias("_bits"))
+    some = rows.withColumns(places).join(F.broadcast(held), "_word").filter("shiftright(_bits, _bit) & 1 = 1")
+    return some.select(*rows.columns).join(keys, keys.columns).select(*rows.columns)
 
 
 def repeated_keys(df: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -95,11 +93,17 @@ def domain_violations(values: DataFrame, table: str, column: str, allowed: Seque
 def orphan_keys(
     child: DataFrame, child_columns: Sequence[str], parent: DataFrame, parent_columns: Sequence[str]
 ) -> DataFrame:
-    """Key values of ``child`` (all parts non-null) that match no parent row, with their number of ``rows``."""
-    child_columns = list(child_columns)
-    present = child.dropna(subset=child_columns).groupBy(*child_columns).agg(F.count(F.lit(1)).alias("rows"))
-    keys = parent.select(*[F.col(p).alias(c) for p, c in zip(parent_columns, child_columns)]).distinct()
-    return present.join(keys, on=child_columns, how="left_anti")
+    """Key values of ``child`` (all parts non-null) that match no parent row, with their number of ``rows``.
+
+    Both sides are counted in one aggregation, which holds one entry a key; a
+    join would hold either side's keys twice, aggregated and sorted.
+    """
+    columns = list(child_columns)
+    held = parent.select(*[F.col(p).alias(c) for p, c in zip(parent_columns, columns)])
+    sides = child.select(*columns, F.lit(1).alias("_row")).union(held.select(*columns, F.lit(None).cast("int").alias("_row")))
+    # a parent row has no ``_row``, so the key has more rows than it has children
+    counts = sides.dropna(subset=columns).groupBy(*columns).agg(F.count("_row").alias("rows"), F.count(F.lit(1)).alias("_all"))
+    return counts.filter("rows = _all").drop("_all")
 
 
 def orphan_count(
