@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 import pytest
 
 from tests.conftest import data_dir, duck, spark_rows, sql_rows
 from tests.test_linked_loads import tables
+from wardline.operators.periods import separate_periods
 from wardline.plans import drug_codes, outbreaks, staffing, stays
 from wardline.sources.tables import Tables
 
@@ -80,3 +82,13 @@ def test_the_first_rule_that_finds_a_drug_decides(spark, scratch):
     again = spark.read.parquet(f"{scratch}/prescription")
     assert again.count() == len(sold)
     assert drug_codes.repaired_codes(again, t.raw("drug")).filter("new_code IS NOT NULL").isEmpty()
+
+
+def test_separate_periods_cover_the_same_days_once(spark):
+    rng = random.Random(11)
+    first = dt.date(2020, 1, 1)
+    rows = [(rng.randrange(4), first + dt.timedelta(at), first + dt.timedelta(at + rng.randint(1, 9))) for at in (rng.randrange(60) for _ in range(80))]
+    found = separate_periods(spark.createDataFrame(rows, "k int, start date, stop date"), ["k"])
+    assert found._jdf.queryExecution().executedPlan().toString().count("Window [") == 1
+    days = lambda periods: [(k, start + dt.timedelta(i)) for k, start, stop in periods for i in range((stop - start).days)]
+    assert sorted(days(found.collect())) == sorted(set(days(rows)))

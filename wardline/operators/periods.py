@@ -19,3 +19,13 @@ def joined_periods(periods: DataFrame, keys: list[str]) -> DataFrame:
     opened = longest.withColumn("opens", F.when(F.col("start") <= reached, 0).otherwise(1))
     numbered = opened.withColumn("period", F.sum("opens").over(order.rowsBetween(Window.unboundedPreceding, 0)))
     return numbered.groupBy(*keys, "period").agg(F.min("start").alias("start"), F.max("stop").alias("stop")).drop("period")
+
+
+def separate_periods(periods: DataFrame, keys: list[str]) -> DataFrame:
+    """``(*keys, start, stop)``: the same days of each key, but none of them in two periods.
+
+    Of every period the part is left that no earlier one reaches.  This takes a
+    single pass over the sorted periods, where joining them takes two and an aggregation.
+    """
+    earlier = Window.partitionBy(*keys).orderBy("start", "stop").rowsBetween(Window.unboundedPreceding, -1)
+    return periods.select(*keys, F.greatest("start", F.max("stop").over(earlier)).alias("start"), "stop").filter("start < stop")

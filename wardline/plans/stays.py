@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wardline.functions.expressions import date_lit
 from wardline.operators.merge import winner
-from wardline.operators.periods import joined_periods
+from wardline.operators.periods import separate_periods
 from wardline.plans.merges import ADMISSION_COLUMNS, admission_ranking
 from wardline.sources.tables import Tables
 
@@ -65,9 +65,9 @@ def bed_occupancy(spark: SparkSession, data, first_day="2016-01-01", last_day="2
 
     A stay fills a bed up to the day before its end, and on its first day in
     any case; one that has no end yet fills none and counts as unclosed.
-    Overlapping stays of a patient in a hospital are made one, so counting how
-    many periods begin and end on a day is enough: no stay is written out day
-    by day.
+    Of overlapping stays of a patient in a hospital the later one is cut, so
+    counting how many periods begin and end on a day is enough: no stay is
+    written out day by day.
     """
     t = Tables.of(spark, data)
     first, last = date_lit(first_day).cast("date"), date_lit(last_day).cast("date")
@@ -86,7 +86,7 @@ def bed_occupancy(spark: SparkSession, data, first_day="2016-01-01", last_day="2
         F.greatest("end", F.date_add("admission_date", 1)).alias("stop"),
     )
     ends = [F.struct(F.greatest(day, first).alias("day"), F.lit(n).alias("change")) for day, n in (("start", 1), ("stop", -1))]
-    changes = joined_periods(closed, ["hospital_name", "patient_id"]).select("hospital_name", F.inline(F.array(*ends)))
+    changes = separate_periods(closed, ["hospital_name", "patient_id"]).select("hospital_name", F.inline(F.array(*ends)))
     changes = changes.withColumns({"admitted": F.lit(0), "unclosed": F.lit(0)})
     sums = [F.sum(c).alias(c) for c in ("change", "admitted", "unclosed")]
     counts = changes.unionByName(came).groupBy("hospital_name", "day").agg(*sums)
