@@ -9,6 +9,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from wardline.llm import chat, decontaminate, lines, mixing, quality, scoring, simhash, toxicity, urls, vectors
 from wardline.operators import components
 
@@ -118,12 +119,31 @@ def test_vectors_equal_brute_force(spark):
 def test_equal_vectors_and_visitors_are_compared_in_bounded_parts(spark, monkeypatch):
     monkeypatch.setattr(vectors, "PART_VECTORS", 50)
     placed = spark.range(1000).selectExpr("0L AS block", "0L AS cell", "id < 300 AS home", "id AS vec_id", "CAST('' AS binary) AS held")
-    groups = vectors.in_parts(placed).groupBy("part", "visiting").count().collect()
-    assert len(groups) == 6 * 20 and max(r["count"] for r in groups) < 200
+    pairs = vectors.in_parts(placed)
+    groups = pairs.groupBy("part", "visiting").agg(F.sum(F.size("mine") + F.size("others")).alias("count")).collect()
+    assert len(groups) == 20 * 21 // 2 and max(r["count"] for r in groups) < 200
+    # every vector is held in one part only, however many parts that is compared with
+    assert pairs.filter("part = visiting").agg(F.sum(F.size("mine"))).first()[0] == 1000
     same = spark.createDataFrame([(i, [1.0, 2.0]) for i in range(300)], "vec_id long, embedding array<double>")
     assert {(r.n_links, r.component_id) for r in vectors.vector_groups(same).collect()} == {(299, 0)}
 
 
+def test_vectors_of_many_cells_equal_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "PART_VECTORS", 40)
+    rng = np.random.default_rng(3)
+    centres = rng.standard_normal((12, 16))
+    rows = (centres[rng.integers(0, 12, 500)] + 0.3 * rng.standard_normal((500, 16))).astype(np.float32)
+    rows[rng.integers(0, 500, 60)] = rows[0]
+    held = [(i, [float(x) for x in row]) for i, row in enumerate(rows)]
+    got = {r.vec_id: (r.n_links, r.component_id) for r in vectors.vector_groups(spark.createDataFrame(held, "vec_id long, embedding array<float>")).collect()}
+    unit = rows.astype(float) / np.linalg.norm(rows.astype(float), axis=1)[:, None]
+    near = unit @ unit.T >= 0.9
+    low = np.arange(500)
+    while (low != (new := np.where(near, low, 500).min(1))).any():
+        low = new
+    assert got == {i: (int(near[i].sum()) - 1, int(low[i])) for i in range(500)}
+
+
 def test_conversations_read_back(spark):
     # Made-up turns that look like the template's own marks.
     turns = [(1, 0, "user", "a\\</turn>b"), (1, 1, "user", "<turn user>\\"), (1, 2, "assistant", "<turn+>x"), (1, 3, None, None)]

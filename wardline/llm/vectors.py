@@ -1,13 +1,14 @@
-"""Near-duplicate vectors by a pigeonhole join over subspaces.
+"""Near-duplicate vectors, found by comparing packed parts of the table with each other.
 
-Unit vectors with cosine ``c`` are ``2 - 2c`` apart in squared distance.  After a
-rotation the dimensions are cut into blocks; in one block at least, a pair is
-no further apart than the block's share of that budget.  Each block is joined
-by range on its own: vectors live in the cell of a grid and visit every cell
-that their range reaches.  What meets there is verified over all dimensions.
+Every vector belongs to the cell of the pivot that is nearest to it, and a cell
+is packed into parts of a few thousand vectors, one row each.  All pairs of
+parts are formed by a product join, which neither shuffles nor stores a copy of
+a vector for each comparison.  By the triangle inequality, two cells whose
+vectors are too far apart to link are not compared at all.
 
-A pair counts in the first block that brings it together, so counts from all
-blocks add up and pairs are never written out.
+A matrix product in single precision names the pairs that may link; double
+precision settles them.  Every pair of vectors meets once, so counts from all
+comparisons add up and pairs are never written out.
 """
 
 from __future__ import annotations
@@ -24,12 +25,12 @@ from wardline.operators.components import components
 from wardline.sources.store import stored
 
 COSINE = 0.9
-BLOCK_DIMENSIONS = 16
-# Vectors that live in a cell, about, and in each of the two parts of a cell that one task compares.
-CELL_VECTORS, PART_VECTORS = 16_384, 8_192
-# Vectors from which the grid's cuts are taken, at most.
-SAMPLE = 10_000
-TILE = 512
+# Vectors in a part, about, and those of it that are compared at a time.
+PART_VECTORS, TILE = 4_096, 512
+# Cells, at most.
+CELLS = 512
+# More than single precision can be wrong about a cosine.
+ROUGH = 1e-4
 
 
 def usable(vector: str = "embedding"):
@@ -38,47 +39,21 @@ def usable(vector: str = "embedding"):
     return F.coalesce(finite & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
-class Subspaces:
-    """The rotation, the blocks, and the cuts of each block's grid."""
-
-    def __init__(self, sample: np.ndarray, cosine: float, cells: int):
-        size = sample.shape[1]
-        self.turn = np.linalg.qr(np.random.default_rng(7).standard_normal((size, size)))[0]
-        self.blocks = [slice(a, min(a + BLOCK_DIMENSIONS, size)) for a in range(0, size, BLOCK_DIMENSIONS)]
-        self.cosine = cosine
-        self.budget = [(2 - 2 * cosine) * (b.stop - b.start) / size + 1e-9 for b in self.blocks]
-        cuts = min(cells, BLOCK_DIMENSIONS, size)
-        self.middle = np.median(self.rotated(sample), axis=0)
-        self.bits = [min(cuts, b.stop - b.start) for b in self.blocks]
-
-    def rotated(self, vectors: np.ndarray) -> np.ndarray:
-        vectors = vectors / np.abs(vectors).max(1, keepdims=True)
-        return (vectors / np.linalg.norm(vectors, axis=1, keepdims=True)) @ self.turn
-
-    def places(self, turned: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-        """``(block, row, cell, home)`` for every cell that a vector lives in or that its range reaches."""
-        for k, block in enumerate(self.blocks):
-            off = (turned - self.middle)[:, block][:, : self.bits[k]]
-            rows, cells, spent = np.arange(len(turned)), np.zeros(len(turned), np.int64), np.zeros(len(turned))
-            home = np.ones(len(turned), dtype=bool)
-            for j in range(self.bits[k]):  # cross each cut, as far as the budget reaches
-                side = off[rows, j] > 0
-                cost = spent + off[rows, j] ** 2
-                over = cost <= self.budget[k]
-                cells, rows = np.r_[cells * 2 + side, cells[over] * 2 + ~side[over]], np.r_[rows, rows[over]]
-                spent, home = np.r_[spent, cost[over]], np.r_[home, np.zeros(over.sum(), dtype=bool)]
-            yield k, rows, cells, home
-
-    def links(self, block: int, mine: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Positions of linked pairs that ``block`` is the first to bring together."""
-        if (mine.astype(np.float32) @ others.astype(np.float32).T).max() < self.cosine - 1e-4:
-            return np.zeros(0, int), np.zeros(0, int)
-        near = np.clip(mine @ others.T, -1, 1) >= self.cosine
-        for k in range(block + 1):
-            a, b = mine[:, self.blocks[k]], others[:, self.blocks[k]]
-            apart = (a * a).sum(1)[:, None] + (b * b).sum(1) - 2 * a @ b.T
-            near &= (apart <= self.budget[k]) == (k == block)
-        return np.nonzero(near)
+def directions(vectors: np.ndarray) -> np.ndarray:
+    """The vectors in double precision, each with length one."""
+    vectors = vectors.astype(float)
+    vectors /= np.abs(vectors).max(1, keepdims=True)
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+
+def links(mine: np.ndarray, others: np.ndarray, cosine: float) -> tuple[np.ndarray, np.ndarray]:
+    """Positions of the pairs of directions with at least this cosine."""
+    rough = mine.astype(np.float32) @ others.astype(np.float32).T
+    some = np.flatnonzero(rough.ravel() >= cosine - ROUGH)
+    i, j = np.divmod(some, len(others))
+    exact = np.einsum("ij,ij->i", mine[i], others[j]) if len(some) < rough.size // 256 else (mine @ others.T).ravel()[some]
+    near = exact >= cosine
+    return i[near], j[near]
 
 
 def joined(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -104,16 +79,16 @@ def vector_groups(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
     Null and zero vectors, and those with null or non-finite components, link
     with nothing; nor do vectors of different lengths with each other.
     ``component_id`` is the smallest id reachable by links and ``kept`` marks the
-    row that has it.  Ids must differ.  The vectors that live in a cell and those
-    that visit it are both dealt out in parts, and a task compares two parts, so
-    its size does not grow with the table or with a group of equal vectors.
+    row that has it.  Ids must differ.  Two parts are compared at a time, so the
+    memory that takes does not grow with the table or with a group of equal vectors.
     """
     spark = vectors.sparkSession
-    good = vectors.filter(usable()).select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("embedding"))
+    kind = "float" if vectors.schema["embedding"].dataType.simpleString() == "array<float>" else "double"
+    good = vectors.filter(usable()).select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast(f"array<{kind}>").alias("embedding"))
     sizes = {r[0]: r[1] for r in good.groupBy(F.size("embedding")).count().collect()}
     found = None
     for size, count in sorted(sizes.items()):
-        one = _links(spark, good.filter(F.size("embedding") == size), size, count, cosine)
+        one = _links(spark, good.filter(F.size("embedding") == size), kind, count, cosine)
         found = one if found is None else found.union(one)
     if found is None:
         found = spark.createDataFrame([], "vec_id long, links long, low long")
@@ -134,69 +109,78 @@ def vector_groups(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
 
 
 def in_parts(placed: DataFrame) -> DataFrame:
-    """The rows of ``placed(block, cell, home, vec_id, held)`` as dealt to comparisons of two parts.
+    """All pairs of parts of ``placed(cell, vec_id, held)``, each pair once and each part with itself.
 
-    Each ``block, cell, part, visiting`` has about ``PART_VECTORS`` vectors at most
-    that live in the cell (``mine``) and as many of all that reach it.
+    A part has about ``PART_VECTORS`` vectors of one ``cell``.  ``mine`` holds those of
+    ``cell, part`` and ``others`` those of ``other_cell, visiting``.
     """
-    count = lambda rows: F.ceil(rows / PART_VECTORS)
-    parts = placed.groupBy("block", "cell").agg(count(F.count_if("home")).alias("parts"), count(F.count("*")).alias("visits"))
-    dealt = placed.join(parts.filter("parts > 0"), ["block", "cell"])
-    part = lambda of: F.pmod(F.xxhash64("vec_id"), of)
-    every = lambda of: F.explode(F.sequence(F.lit(0).cast("long"), F.col(of) - 1))
-    own = dealt.filter("home").select("block", "cell", part("parts").alias("part"), every("visits").alias("visiting"), F.lit(True).alias("mine"), "vec_id", "held")
-    others = dealt.select("block", "cell", every("parts").alias("part"), part("visits").alias("visiting"), F.lit(False).alias("mine"), "vec_id", "held")
-    return own.union(others)
+    parts = placed.groupBy("cell").agg(F.ceil(F.count("*") / PART_VECTORS).alias("parts"))
+    part = F.pmod(F.xxhash64("vec_id"), "parts").alias("part")
+    packed = placed.join(F.broadcast(parts), "cell").select("cell", part, F.struct("vec_id", "held").alias("vector"))
+    packed = stored(packed.groupBy("cell", "part").agg(F.collect_list("vector").alias("mine")), "vector-parts")
+    others = packed.toDF("other_cell", "visiting", "others").hint("shuffle_replicate_nl")
+    return packed.join(others, F.struct("cell", "part") <= F.struct("other_cell", "visiting"))
 
 
-def _links(spark: SparkSession, good: DataFrame, size: int, count: int, cosine: float) -> DataFrame:
+def _links(spark: SparkSession, good: DataFrame, kind: str, count: int, cosine: float) -> DataFrame:
     """``(vec_id, links, low)``: partial link counts, and ids that a vector is joined with."""
-    share = min(1.0, SAMPLE / count)
-    sample = good.filter(F.pmod(F.xxhash64("vec_id"), F.lit(1 << 20)) <= share * (1 << 20)).toPandas()
-    sample = np.stack(sample.embedding) if len(sample) else np.eye(size)
-    spaces = spark.sparkContext.broadcast(Subspaces(sample, cosine, math.ceil(math.log2(max(1, count / CELL_VECTORS)))))
+    kind = np.float32 if kind == "float" else np.float64
+    pivots = good.orderBy(F.xxhash64("vec_id")).limit(min(CELLS, math.ceil(count / PART_VECTORS))).toPandas()
+    pivots = directions(np.stack(pivots.embedding))
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, values = batch.column("vec_id"), batch.column("embedding").flatten().to_numpy().reshape(-1, size)
-            if not len(ids):
+            if not batch.num_rows:
                 continue
-            turned = spaces.value.rotated(values)
-            held = pa.array([v.tobytes() for v in turned], pa.binary())
-            for block, rows, cells, home in spaces.value.places(turned):
-                columns = [pa.array(np.full(len(rows), block)), pa.array(cells), pa.array(home), ids.take(pa.array(rows)), held.take(pa.array(rows))]
-                yield pa.RecordBatch.from_arrays(columns, ["block", "cell", "home", "vec_id", "held"])
-
-    def compare(group: pa.Table) -> pa.Table:
-        ids, home = group.column("vec_id").to_numpy(), group.column("mine").to_numpy()
-        turned = np.frombuffer(b"".join(group.column("held").to_pylist()), float).reshape(-1, size)
-        block = group.column("block")[0].as_py()
-        others, other_ids = turned[~home], ids[~home]
-        counts, ends, lows = np.zeros(home.sum(), np.int64), [], []
-        mine, mine_ids = turned[home], ids[home]
-        for a in range(0, len(mine), TILE):
-            for b in range(0, len(others), 8 * TILE):
-                i, j = spaces.value.links(block, mine[a : a + TILE], others[b : b + 8 * TILE])
-                different = mine_ids[a + i] != other_ids[b + j]
-                i, j = i[different], j[different]
-                if len(i):
-                    counts += np.bincount(a + i, minlength=len(mine))
-                    end, low = joined(mine_ids[a + i], other_ids[b + j])
-                    ends.append(end[end != low])
-                    lows.append(low[end != low])
-        some = counts > 0
-        end, low = (np.concatenate(x) if x else np.zeros(0, np.int64) for x in (ends, lows))
-        return pa.table(
-            {
-                "vec_id": np.r_[mine_ids[some], end],
-                "links": np.r_[counts[some], np.zeros(len(end), np.int64)],
-                "low": pa.array(np.r_[np.zeros(some.sum(), np.int64), low], mask=np.r_[np.ones(some.sum(), bool), np.zeros(len(end), bool)]),
-            }
-        )
-
-    placed = good.mapInArrow(place, "block long, cell long, home boolean, vec_id long, held binary")
-    placed = stored(placed, "placed")
-    return in_parts(placed).groupBy("block", "cell", "part", "visiting").applyInArrow(compare, "vec_id long, links long, low long")
+            values = batch.column("embedding").flatten().to_numpy().reshape(batch.num_rows, -1)
+            turned = directions(values)
+            cell = (turned @ pivots.T).argmax(1)
+            away = np.linalg.norm(turned - pivots[cell], axis=1)
+            held = pa.array([v.tobytes() for v in values], pa.binary())
+            yield pa.RecordBatch.from_arrays([pa.array(cell), pa.array(away), batch.column("vec_id"), held], ["cell", "away", "vec_id", "held"])
+
+    def unpacked(part: pa.ListScalar) -> tuple[np.ndarray, np.ndarray]:
+        ids, held = part.values.flatten()
+        return ids.to_numpy(), directions(np.frombuffer(b"".join(held.to_pylist()), kind).reshape(len(ids), -1))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            same = [batch.column(a).to_numpy() == batch.column(b).to_numpy() for a, b in (("cell", "other_cell"), ("part", "visiting"))]
+            for one, other, itself in zip(batch.column("mine"), batch.column("others"), same[0] & same[1]):
+                (ids, mine), (other_ids, others) = unpacked(one), unpacked(other)
+                counts, other_counts = np.zeros(len(ids), np.int64), np.zeros(len(other_ids), np.int64)
+                ends, lows = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+                for a in range(0, len(mine), TILE):
+                    i, j = links(mine[a : a + TILE], others, cosine)
+                    different = ids[a + i] != other_ids[j]
+                    i, j = a + i[different], j[different]
+                    if len(i):
+                        counts += np.bincount(i, minlength=len(ids))
+                        if not itself:  # a part meets itself from both sides at once
+                            other_counts += np.bincount(j, minlength=len(other_ids))
+                        end, low = joined(ids[i], other_ids[j])
+                        ends.append(end[end != low])
+                        lows.append(low[end != low])
+                found, number = np.r_[ids, other_ids], np.r_[counts, other_counts]
+                some, (end, low) = number > 0, joined(np.concatenate(ends), np.concatenate(lows))
+                end, low = end[end != low], low[end != low]
+                if some.any():
+                    columns = [
+                        pa.array(np.r_[found[some], end]),
+                        pa.array(np.r_[number[some], np.zeros(len(end), np.int64)]),
+                        pa.array(np.r_[np.zeros(some.sum(), np.int64), low], mask=np.r_[np.ones(some.sum(), bool), np.zeros(len(end), bool)]),
+                    ]
+                    yield pa.RecordBatch.from_arrays(columns, ["vec_id", "links", "low"])
+
+    placed = stored(good.mapInArrow(place, "cell long, away double, vec_id long, held binary"), "placed")
+    radius = np.full(len(pivots), -np.inf)  # a cell without vectors is near nothing
+    for row in placed.groupBy("cell").agg(F.max("away").alias("away")).collect():
+        radius[row["cell"]] = row["away"]
+    apart = np.sqrt(np.maximum(0, 2 - 2 * pivots @ pivots.T))
+    near = np.argwhere(apart <= radius[:, None] + radius + math.sqrt(2 - 2 * cosine) + 1e-6)
+    near = spark.createDataFrame(near.tolist(), "cell long, other_cell long")
+    pairs = in_parts(placed).join(F.broadcast(near), ["cell", "other_cell"], "left_semi")
+    return pairs.mapInArrow(compare, "vec_id long, links long, low long")
 
 
 def vector_duplicates(spark: SparkSession, data: str) -> DataFrame:
