@@ -131,3 +131,14 @@ def test_alerts_do_not_depend_on_batches(spark, scratch):
             spark.createDataFrame(rows[at : at + size], schema).coalesce(1).write.mode("append").parquet(feed)
             got = alerts.readmission_alerts_stream(spark, feed, days=10, feed_dir=feed, out_dir=out)
         assert {tuple(r) for r in got.collect()} == want
+
+
+def test_alerts_keep_one_state_entry_for_many_patients(spark, scratch):
+    # Made-up admissions: every patient is back after 5 days.
+    day = "date_add(DATE'2020-01-01', CAST(id % 2 * 5 AS int)) AS admission_date"
+    rows = spark.range(20_000).selectExpr("id div 2 AS patient_id", day, "'' AS priority", "'' AS hospital_name", "TIMESTAMP'2020-02-01' AS recorded_at")
+    rows.write.parquet(f"{scratch}/feed")
+    got = alerts.readmission_alerts_stream(spark, f"{scratch}/feed", feed_dir=f"{scratch}/feed", out_dir=f"{scratch}/out")
+    assert got.filter("gap_days = 5").count() == got.count() == 10_000
+    state = spark.read.format("statestore").load(f"{scratch}/out/checkpoint")
+    assert state.count() <= alerts.STATE_GROUPS

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,23 +16,48 @@ from wardline.streaming.feeds import open_feed
 from wardline.streaming.jobs import FILES_PER_BATCH, run_totals
 
 ALERT = "patient_id long, day int, previous int, alerted long"
+# Patients share this many entries of the stream's state, so its calls and entries stay as many however many patients there are.
+STATE_GROUPS = 4096
 
 
-def alerts(known: dict[int, int], days: int) -> dict[int, tuple[int, int]]:
-    """``{day: (previous day, alerted at)}`` of a patient's readmissions.
+def alerts(patient: np.ndarray, day: np.ndarray, known: np.ndarray, days: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``found, previous, alerted``: which admissions are readmissions, the day of the one before, and when both were known.
 
-    ``known`` gives the time from which each admission, named by its day, was
-    known.  An alert needs the readmission and any admission within ``days``
-    before it.
+    Admissions come in order of patient and day, one of each, with the time
+    from which each was ``known``.  An alert needs the readmission and any
+    admission within ``days`` before it.
     """
-    order, found = sorted(known), {}
-    for i, day in enumerate(order):
-        before = []
-        while len(before) < i and day - order[i - len(before) - 1] <= days:
-            before.append(known[order[i - len(before) - 1]])
-        if before:
-            found[day] = (order[i - 1], max(known[day], min(before)))
-    return found
+    earliest = np.full(len(day), np.iinfo(np.int64).max)
+    back, i = 1, np.arange(len(day))
+    while len(i):
+        i = i[i >= back]
+        i = i[(patient[i] == patient[i - back]) & (day[i] - day[i - back] <= days)]
+        earliest[i] = np.minimum(earliest[i], known[i - back])
+        back += 1
+    return earliest < np.iinfo(np.int64).max, np.roll(day, 1), np.maximum(known, earliest)
+
+
+def changed_alerts(held: np.ndarray, new: np.ndarray, days: int) -> tuple[np.ndarray, np.ndarray]:
+    """All admissions after ``new`` ones joined those ``held``, and the alerts that these add or change.
+
+    Admissions are columns of patient, day and time known; those returned and
+    those held are in order, one a day and patient, known from the earliest time.
+    """
+    both = np.concatenate([held, new], axis=1)
+    order = np.lexsort(both[::-1])
+    patient, day, known = both[:, order]
+    first = np.ones(len(order), bool)
+    first[1:] = (patient[1:] != patient[:-1]) | (day[1:] != day[:-1])
+    place = np.empty(len(order), np.int64)
+    place[order] = np.cumsum(first) - 1
+    patient, day, known = merged = both[:, order[first]]
+    found, previous, alerted = alerts(*merged, days)
+    old, *before = alerts(*held, days)
+    same = np.zeros(len(day), bool)
+    at = place[: held.shape[1]]
+    same[at] = old & (before[0] == previous[at]) & (before[1] == alerted[at])
+    some = found & ~same
+    return merged, np.stack([patient, day, previous, alerted])[:, some]
 
 
 def readmission_alerts_stream(
@@ -45,7 +71,8 @@ def readmission_alerts_stream(
     """Readmissions within ``days`` days, with the time at which the feed first showed each.
 
     The stream keeps, per patient, the days of admission and since when each is
-    known: at most one entry a day, however many rows arrive.  It writes the
+    known: at most one entry a day, however many rows arrive.  Patients are kept
+    in ``STATE_GROUPS`` groups, each updated in one go.  The stream writes the
     alerts that a micro-batch adds or changes; the newest per admission are
     returned.  State has no watermark, since a row months late can still raise
     an alert or change the previous date.
@@ -55,19 +82,15 @@ def readmission_alerts_stream(
     rows, folder = open_feed(spark, t, "admission", feed_dir, folder, files_per_batch)
 
     def update(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        known = dict(zip(*state.get)) if state.exists else {}
-        before = alerts(known, days)
-        for frame in frames:
-            for day, time in zip(frame["day"].tolist(), frame["known"].tolist()):
-                known[day] = min(time, known.get(day, time))
-        state.update((list(known), list(known.values())))
-        changed = [(key[0], day, *alert) for day, alert in alerts(known, days).items() if before.get(day) != alert]
-        yield pd.DataFrame(changed, columns=["patient_id", "day", "previous", "alerted"])
+        held = np.frombuffer(state.get[0], np.int64).reshape(3, -1) if state.exists else np.zeros((3, 0), np.int64)
+        new = np.concatenate([frame[["patient_id", "day", "known"]].to_numpy(np.int64).T for frame in frames], axis=1)
+        held, changed = changed_alerts(held, new, days)
+        state.update((held.tobytes(),))
+        yield pd.DataFrame(changed.T, columns=["patient_id", "day", "previous", "alerted"])
 
     seen = rows.select("patient_id", F.unix_date("admission_date").alias("day"), F.unix_micros("recorded_at").alias("known"))
-    raised = seen.groupBy("patient_id").applyInPandasWithState(
-        update, ALERT, "days array<int>, known array<long>", "update", GroupStateTimeout.NoTimeout
-    )
+    seen = seen.withColumn("patients", F.pmod(F.xxhash64("patient_id"), F.lit(STATE_GROUPS)))
+    raised = seen.groupBy("patients").applyInPandasWithState(update, ALERT, "held binary", "update", GroupStateTimeout.NoTimeout)
     newest = run_totals(raised, folder, ["patient_id", "day"])
     return newest.select(
         "patient_id",
