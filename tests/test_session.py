@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import time
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
 from wardline.session import CHECKPOINT_CONF, output_dir, shared_root
+from wardline.sources.store import SHUFFLE_CLEANUP, stored
 
 
 def test_output_folders_are_stable_and_distinct(spark):
@@ -32,3 +35,18 @@ def test_a_cluster_without_shared_folder_is_refused():
     assert shared_root(session("local[4]", sql="file:/tmp/warehouse")).startswith("file:/tmp/warehouse/")
     assert shared_root(session("yarn", sql="hdfs://a/warehouse")).startswith("hdfs://a/warehouse/")
     assert shared_root(session("yarn", sql="file:/tmp/warehouse", checkpoint="/mnt/shared/")) == "/mnt/shared"
+
+
+def test_stored_tables_leave_no_shuffle_files(spark):
+    folders = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirs()
+    shuffled = lambda: {f for d in folders for f in Path(d.getPath()).rglob("shuffle_*")}
+    before, setting = shuffled(), spark.conf.get(SHUFFLE_CLEANUP, None)
+    counts = spark.range(1000).selectExpr("id % 7 AS k").groupBy("k").count()
+    table = stored(counts, "counts")
+    for _ in range(50):  # they are removed in the background
+        if not shuffled() - before:
+            break
+        time.sleep(0.1)
+    assert not shuffled() - before
+    assert spark.conf.get(SHUFFLE_CLEANUP, None) == setting
+    assert sorted(table.collect()) == sorted(counts.collect())
