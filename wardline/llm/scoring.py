@@ -168,8 +168,8 @@ def step_costs(steps: DataFrame) -> DataFrame:
         dealt.mapInArrow(summaries, "code int, zeros double, ones double, weighted double")
         .groupBy("code")
         .agg(*[F.sum(c).alias(c) for c in names])
-        .toPandas()
     )
+    rows = stored(rows, "contexts").toPandas()
     below = np.zeros((3, 1 << 16))
     below[:, rows.code.to_numpy(int)] = rows[names].to_numpy(float).T
     weighted, own = weigh(*below)
